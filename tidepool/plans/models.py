@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.plans import marts, staging
 from tidepool.session import as_timestamp, configure, work_root
@@ -50,13 +51,31 @@ def build_stg_events(
     return store.read(STAGING, "stg_events")
 
 
+TXN_MONTH = "txn_month"
+
+
+def with_txn_month(stg: DataFrame) -> DataFrame:
+    """Add the month folder column staged transactions are stored under.
+
+    Months, not days: the table spans years of creation dates, and one folder
+    per day would mean thousands of small files per rewrite.
+    """
+    return stg.withColumn(TXN_MONTH, F.trunc("txn_date", "month"))
+
+
+def read_stg_transactions(store: TableStore) -> DataFrame:
+    return store.read(STAGING, "stg_transactions").drop(TXN_MONTH)
+
+
 def build_stg_transactions(
     spark: SparkSession, tables_dir: str, store: TableStore | None = None
 ) -> DataFrame:
-    """Write the staged transactions table, laid out by txn_date, and return it."""
+    """Write the staged transactions table, laid out by month of txn_date, and return it."""
     store = open_store(spark, "stg_transactions", store)
-    store.overwrite(STAGING, "stg_transactions", staged_transactions(spark, tables_dir), partition_by="txn_date")
-    return store.read(STAGING, "stg_transactions")
+    store.overwrite(
+        STAGING, "stg_transactions", with_txn_month(staged_transactions(spark, tables_dir)), partition_by=TXN_MONTH
+    )
+    return read_stg_transactions(store)
 
 
 def build_fct_daily_revenue(

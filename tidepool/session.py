@@ -23,6 +23,12 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+    # Listing many partition folders runs as a Spark job; one task per core
+    # lists many folders each instead of one tiny task per folder.
+    spark.conf.set(
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+        str(max(8, spark.sparkContext.defaultParallelism)),
+    )
     return spark
 
 
