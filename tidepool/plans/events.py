@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions import json_kind, json_value, week_start
+from tidepool.functions import json_kind, json_value, week_start, whole_seconds
 from tidepool.functions.json import json_number_problem
 from tidepool.plans.models import staged_events
-from tidepool.plans.staging import valid_events
+from tidepool.plans.staging import STG_EVENTS_SQL, valid_events
 from tidepool.session import configure
 from tidepool.sources.raw import read_raw
 
@@ -107,8 +107,6 @@ def session_summary(staged: DataFrame) -> DataFrame:
         F.count_distinct("page").alias("distinct_pages"),
         F.sum("duration_ms").cast("decimal(38,0)").alias("total_duration_ms"),
     )
-    from tidepool.functions import whole_seconds
-
     return agg.select(
         "session_id", "user_id", "users", "started_at", "ended_at",
         whole_seconds("started_at", "ended_at").alias("length_seconds"),
@@ -339,3 +337,129 @@ def run_duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFram
 def run_property_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return property_parse_errors(read_raw(spark, tables_dir, "events"))
+
+
+# Reference SQL (DuckDB dialect) for the event reports; the test suite compares
+# each Spark report with it over the same raw tables.
+def _stg_sql() -> str:
+    return f"({STG_EVENTS_SQL})"
+
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH s AS (SELECT * FROM {_stg_sql()}),
+firsts AS (SELECT user_id, min(event_date) AS d FROM s GROUP BY 1)
+SELECT event_date, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+       CAST((SELECT count(*) FROM firsts f WHERE f.d = s.event_date) AS BIGINT) AS new_users
+FROM s GROUP BY event_date
+"""
+
+HOURLY_EVENT_VOLUME_SQL = f"""
+SELECT event_date, event_hour, event_type, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM {_stg_sql()} GROUP BY 1, 2, 3
+"""
+
+EVENT_TYPE_DAILY_MIX_SQL = f"""
+WITH t AS (SELECT event_date, event_type, count(*) AS events FROM {_stg_sql()} GROUP BY 1, 2)
+SELECT event_date, event_type, CAST(events AS BIGINT) AS events,
+       CAST(events AS DOUBLE) / sum(events) OVER (PARTITION BY event_date) AS share
+FROM t
+"""
+
+TOP_PAGES_SQL = f"""
+WITH p AS (
+    SELECT page, count(*) AS views, count(DISTINCT user_id) AS viewers
+    FROM {_stg_sql()} WHERE event_type = 'page_view' AND page IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, page) AS INTEGER) AS page_rank, page,
+       CAST(views AS BIGINT) AS views, CAST(viewers AS BIGINT) AS viewers
+FROM p ORDER BY views DESC, page LIMIT 100
+"""
+
+PAGE_DURATION_STATS_SQL = f"""
+SELECT page, CAST(count(*) AS BIGINT) AS samples, avg(CAST(duration_ms AS DOUBLE)) AS mean_ms,
+       quantile_cont(CAST(duration_ms AS DOUBLE), 0.5) AS median_ms,
+       quantile_cont(CAST(duration_ms AS DOUBLE), 0.95) AS p95_ms, max(duration_ms) AS max_ms
+FROM {_stg_sql()} WHERE page IS NOT NULL AND duration_ms IS NOT NULL GROUP BY 1
+"""
+
+REFERRER_BREAKDOWN_SQL = f"""
+SELECT event_date, referrer, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM {_stg_sql()} GROUP BY 1, 2
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT session_id, min(user_id) AS user_id, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       min(received_at) AS started_at, max(received_at) AS ended_at,
+       CAST(trunc((epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1000000) AS BIGINT) AS length_seconds,
+       CAST(count(*) AS BIGINT) AS events, CAST(count_if(coalesce(event_type = 'page_view', false)) AS BIGINT) AS page_views,
+       CAST(count(DISTINCT page) AS BIGINT) AS distinct_pages,
+       CAST(sum(duration_ms) AS DECIMAL(38, 0)) AS total_duration_ms
+FROM {_stg_sql()} WHERE session_id IS NOT NULL GROUP BY 1
+"""
+
+USER_ACTIVITY_PROFILE_SQL = f"""
+WITH s AS (SELECT * FROM {_stg_sql()}),
+types AS (
+    SELECT user_id, event_type, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, event_type) AS r
+    FROM s WHERE event_type IS NOT NULL GROUP BY 1, 2
+)
+SELECT s.user_id, min(received_at) AS first_seen, max(received_at) AS last_seen, CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT event_date) AS BIGINT) AS active_days,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+       (SELECT t.event_type FROM types t WHERE t.user_id = s.user_id AND t.r = 1) AS top_event_type,
+       s.user_id IN (SELECT user_id FROM raw_users WHERE user_id IS NOT NULL) AS known_user
+FROM s GROUP BY s.user_id
+"""
+
+HEAVY_USERS_SQL = f"""
+WITH u AS (SELECT user_id, count(*) AS events, count(DISTINCT event_date) AS active_days
+           FROM {_stg_sql()} GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY events DESC, user_id) AS INTEGER) AS user_rank, user_id,
+       CAST(events AS BIGINT) AS events, CAST(events AS DOUBLE) / (SELECT sum(events) FROM u) AS share,
+       CAST(active_days AS BIGINT) AS active_days
+FROM u ORDER BY events DESC, user_id LIMIT 100
+"""
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH uw AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM {_stg_sql()}),
+c AS (SELECT user_id, min(week) AS cohort_week FROM uw GROUP BY 1),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_week, CAST((uw.week - c.cohort_week) // 7 AS INTEGER) AS week_offset,
+       CAST(any_value(sizes.cohort_size) AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active_users,
+       count(*) / any_value(sizes.cohort_size) AS retention
+FROM uw JOIN c USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT CAST(received_at AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS all_rows,
+       CAST(count_if(CAST(_ingested_at AS DATE) > CAST(received_at AS DATE)) AS BIGINT) AS late_rows,
+       CAST(count_if(CAST(_ingested_at AS DATE) - CAST(received_at AS DATE) > 7) AS BIGINT) AS very_late_rows,
+       CAST(count(DISTINCT CAST(_ingested_at AS DATE)) AS BIGINT) AS load_days,
+       max(_ingested_at) AS last_ingested_at
+FROM raw_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND received_at IS NOT NULL GROUP BY 1
+"""
+
+INGEST_LAG_REPORT_SQL = """
+WITH l AS (SELECT CAST(received_at AS DATE) AS event_date,
+                  (epoch_us(_ingested_at) - epoch_us(received_at)) / 1000000.0 AS lag
+           FROM raw_events WHERE received_at IS NOT NULL)
+SELECT event_date, CAST(count(*) AS BIGINT) AS events, quantile_cont(lag, 0.5) AS p50_lag_seconds,
+       quantile_cont(lag, 0.95) AS p95_lag_seconds, max(lag) AS max_lag_seconds,
+       CAST(count_if(lag > 86400) AS BIGINT) AS late_events, CAST(count_if(lag < 0) AS BIGINT) AS early_events
+FROM l GROUP BY 1
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_events),
+dc AS (SELECT event_id, count(*) AS distinct_rows FROM d GROUP BY 1),
+cc AS (SELECT event_id, count(*) AS contents FROM
+        (SELECT DISTINCT event_id, user_id, event_type, session_id, properties, received_at FROM raw_events) GROUP BY 1)
+SELECT r.event_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(*) - any_value(dc.distinct_rows) AS BIGINT) AS exact_copies,
+       CAST(count(DISTINCT _source_file) AS BIGINT) AS files, min(_ingested_at) AS first_ingested_at,
+       max(_ingested_at) AS last_ingested_at, any_value(cc.contents) > 1 AS content_differs
+FROM raw_events r JOIN dc USING (event_id) JOIN cc USING (event_id)
+GROUP BY r.event_id HAVING count(*) >= 2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import HIGH_VALUE_TIER, calendar_days, user_tier
+from tidepool.plans.staging import STG_TRANSACTIONS_SQL
 
 FCT_DAILY_REVENUE_COLUMNS = [
     "txn_date", "currency", "txn_count", "unique_customers", "gross_revenue", "avg_order_value",
@@ -106,3 +107,50 @@ def dim_users(raw_users: DataFrame, stg_transactions: DataFrame, as_of: dt.datet
         calendar_days("last_transaction_at", F.lit(as_of)).alias("days_since_last_txn"),
         F.lit(as_of).cast("timestamp_ntz").alias("_updated_at"),
     )
+
+
+def _completed_sql() -> str:
+    return f"SELECT * FROM ({STG_TRANSACTIONS_SQL}) WHERE is_completed"
+
+
+# Reference SQL (DuckDB dialect) for the marts.  Averages are computed exactly in
+# integer units of 1e-4 and rounded half up, since DuckDB averages decimals in double.
+FCT_DAILY_REVENUE_SQL = f"""
+WITH daily AS (
+    SELECT txn_date, currency, CAST(count(*) AS BIGINT) AS txn_count,
+           CAST(count(DISTINCT user_id) AS BIGINT) AS unique_customers,
+           CAST(sum(amount) AS DECIMAL(28, 4)) AS gross_revenue,
+           CAST(CAST((sum(CAST(CAST(amount AS DECIMAL(38, 4)) * 10000 AS HUGEINT)) * 20000 + count(*)) // (2 * count(*)) AS DECIMAL(38, 0))
+                * CAST(0.00000001 AS DECIMAL(18, 8)) AS DECIMAL(22, 8)) AS avg_order_value,
+           quantile_cont(CAST(amount AS DOUBLE), 0.5) AS median_order_value,
+           quantile_cont(CAST(amount AS DOUBLE), 0.95) AS p95_order_value,
+           CAST(sum(CASE WHEN amount_tier = 'high' THEN amount ELSE 0 END) AS DECIMAL(28, 4)) AS high_value_revenue,
+           CAST(count_if(amount_tier = 'high') AS BIGINT) AS high_value_count
+    FROM ({_completed_sql()}) GROUP BY 1, 2
+)
+SELECT *, CAST(sum(gross_revenue) OVER (PARTITION BY currency ORDER BY txn_date
+                                        ROWS UNBOUNDED PRECEDING) AS DECIMAL(38, 4)) AS cumulative_revenue,
+       CAST(gross_revenue AS DOUBLE) / CAST(lag(gross_revenue) OVER (PARTITION BY currency ORDER BY txn_date) AS DOUBLE)
+           - 1 AS revenue_growth_rate,
+       TIMESTAMP '2025-07-01 00:00:00' AS _updated_at
+FROM daily
+"""
+
+DIM_USERS_SQL = f"""
+WITH stats AS (
+    SELECT user_id, count(*) AS n, sum(amount) AS ltv, sum(CAST(CAST(amount AS DECIMAL(38, 4)) * 10000 AS HUGEINT)) AS units,
+           min(created_at) AS first_at, max(created_at) AS last_at
+    FROM ({_completed_sql()}) GROUP BY 1
+)
+SELECT u.user_id, u.email, u.created_at AS signup_date, CAST(s.n AS BIGINT) AS total_transactions,
+       CAST(round(s.ltv, 2) AS DECIMAL(28, 2)) AS lifetime_value, s.first_at AS first_transaction_at,
+       s.last_at AS last_transaction_at,
+       CAST(CAST(s.last_at AS DATE) - CAST(s.first_at AS DATE) AS BIGINT) AS tenure_days,
+       CAST(CAST((s.units * 2 + 100 * s.n) // (200 * s.n) AS DECIMAL(38, 0)) * CAST(0.01 AS DECIMAL(18, 2))
+            AS DECIMAL(22, 2)) AS avg_order_value,
+       CASE WHEN s.ltv >= 10000 THEN 'platinum' WHEN s.ltv >= 1000 THEN 'gold'
+            WHEN s.ltv >= 100 THEN 'silver' ELSE 'bronze' END AS user_tier,
+       CAST(DATE '2025-07-01' - CAST(s.last_at AS DATE) AS BIGINT) AS days_since_last_txn,
+       TIMESTAMP '2025-07-01 00:00:00' AS _updated_at
+FROM raw_users u LEFT JOIN stats s USING (user_id)
+"""

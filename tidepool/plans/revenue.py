@@ -11,6 +11,7 @@ from tidepool.functions import lower_trim, month_start, week_start
 from tidepool.plans import marts
 from tidepool.plans.marts import completed, growth
 from tidepool.plans.models import as_of_value, staged_events, staged_transactions
+from tidepool.plans.staging import STG_EVENTS_SQL, STG_TRANSACTIONS_SQL
 from tidepool.session import configure
 from tidepool.sources.raw import read_raw
 
@@ -236,3 +237,99 @@ def run_txn_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_revenue_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_trend_fit(_fact(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) for the revenue reports; the test suite
+# compares each Spark report with it over the same raw tables.
+def _stg_sql() -> str:
+    return f"({STG_TRANSACTIONS_SQL})"
+
+
+def _stg_events_sql() -> str:
+    return f"({STG_EVENTS_SQL})"
+
+
+REVENUE_BY_TIER_SQL = f"""
+SELECT txn_date, currency, amount_tier, CAST(count(*) AS BIGINT) AS txn_count,
+       CAST(sum(amount) AS DECIMAL(28, 4)) AS revenue
+FROM {_stg_sql()} WHERE is_completed GROUP BY 1, 2, 3
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH m AS (
+    SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, currency, count(*) AS txn_count,
+           count(DISTINCT user_id) AS unique_customers, CAST(sum(amount) AS DECIMAL(28, 4)) AS gross_revenue
+    FROM {_stg_sql()} WHERE is_completed GROUP BY 1, 2
+)
+SELECT month, currency, CAST(txn_count AS BIGINT) AS txn_count, CAST(unique_customers AS BIGINT) AS unique_customers,
+       gross_revenue,
+       CAST(sum(gross_revenue) OVER (PARTITION BY currency ORDER BY month ROWS UNBOUNDED PRECEDING) AS DECIMAL(38, 4))
+           AS cumulative_revenue,
+       CAST(gross_revenue AS DOUBLE) / CAST(lag(gross_revenue) OVER (PARTITION BY currency ORDER BY month) AS DOUBLE) - 1
+           AS mom_growth
+FROM m
+"""
+
+STATUS_BREAKDOWN_SQL = f"""
+SELECT currency, status, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 4)) AS amount,
+       CAST(count_if(is_completed) AS BIGINT) AS completed_count
+FROM {_stg_sql()} GROUP BY 1, 2
+"""
+
+REFUND_SUMMARY_SQL = f"""
+WITH m AS (
+    SELECT CAST(date_trunc('month', txn_date) AS DATE) AS month, currency,
+           count_if(status = 'refunded') AS r, sum(CASE WHEN status = 'refunded' THEN amount ELSE 0 END) AS ra,
+           count_if(is_completed) AS c
+    FROM {_stg_sql()} GROUP BY 1, 2
+)
+SELECT month, currency, CAST(r AS BIGINT) AS refunded_txns, CAST(ra AS DECIMAL(28, 4)) AS refunded_amount,
+       CAST(c AS BIGINT) AS completed_txns, CAST(r AS DOUBLE) / (r + c) AS refund_rate
+FROM m WHERE r + c > 0
+"""
+
+WEEKLY_REVENUE_GROWTH_SQL = f"""
+WITH w AS (
+    SELECT CAST(date_trunc('week', txn_date) AS DATE) AS week, currency, count(*) AS txn_count,
+           CAST(sum(amount) AS DECIMAL(28, 4)) AS gross_revenue
+    FROM {_stg_sql()} WHERE is_completed GROUP BY 1, 2
+)
+SELECT a.week, a.currency, CAST(a.txn_count AS BIGINT) AS txn_count, a.gross_revenue,
+       CAST(a.gross_revenue AS DOUBLE) / CAST(b.gross_revenue AS DOUBLE) - 1 AS wow_growth
+FROM w a LEFT JOIN w b ON b.currency = a.currency AND b.week = a.week - 7
+"""
+
+ARPU_DAILY_SQL = f"""
+WITH a AS (SELECT event_date AS day, count(DISTINCT user_id) AS active_users FROM
+               {_stg_events_sql()} GROUP BY 1),
+p AS (SELECT txn_date AS day, currency, count(DISTINCT user_id) AS paying_users,
+             CAST(sum(amount) AS DECIMAL(28, 4)) AS gross_revenue
+      FROM {_stg_sql()} WHERE is_completed GROUP BY 1, 2)
+SELECT day, currency, CAST(active_users AS BIGINT) AS active_users, CAST(paying_users AS BIGINT) AS paying_users,
+       gross_revenue, CAST(gross_revenue AS DOUBLE) / active_users AS arpu,
+       CAST(paying_users AS DOUBLE) / active_users AS conversion
+FROM p JOIN a USING (day)
+"""
+
+LATEST_TRANSACTION_STATE_SQL = """
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY _ingested_at DESC, updated_at DESC NULLS LAST,
+        user_id DESC NULLS LAST, amount DESC NULLS LAST, currency DESC NULLS LAST, status DESC NULLS LAST,
+        type DESC NULLS LAST, metadata DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+    FROM raw_transactions
+), v AS (SELECT txn_id, count(*) AS versions FROM (SELECT DISTINCT * FROM raw_transactions) GROUP BY 1),
+span AS (SELECT txn_id, min(_ingested_at) AS f, max(_ingested_at) AS l FROM raw_transactions GROUP BY 1)
+SELECT r.txn_id, lower(trim(status, ' ')) AS status, amount, upper(currency) AS currency, created_at, updated_at,
+       CAST(v.versions AS BIGINT) AS versions, span.f AS first_ingested_at, span.l AS last_ingested_at
+FROM r JOIN v USING (txn_id) JOIN span USING (txn_id) WHERE rn = 1
+"""
+
+REVENUE_TREND_FIT_SQL = f"""
+WITH d AS (
+    SELECT currency, CAST(txn_date - DATE '2023-01-01' AS DOUBLE) AS x, CAST(sum(amount) AS DOUBLE) AS y
+    FROM {_stg_sql()} WHERE is_completed GROUP BY currency, txn_date
+)
+SELECT currency, CAST(count(*) AS BIGINT) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
+FROM d GROUP BY 1 HAVING count(DISTINCT x) >= 2
+"""

@@ -105,3 +105,49 @@ def stage_transactions(raw_transactions: DataFrame) -> DataFrame:
     )
     latest = latest_per_key(kept, "txn_id", ["_ingested_at", "updated_at"])
     return clean_transactions(latest)
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views) stating what
+# the staged tables hold; the test suite compares the Spark models with it.
+# Rows tied on the ordering keys are broken by the remaining columns, greatest
+# first with NULL lowest, exactly as ``latest_per_key`` does.
+STG_EVENTS_SQL = """
+WITH kept AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY event_id ORDER BY _ingested_at DESC, received_at DESC, user_id DESC NULLS LAST,
+            event_type DESC NULLS LAST, session_id DESC NULLS LAST, properties DESC NULLS LAST,
+            _source_file DESC NULLS LAST) AS rn
+    FROM raw_events
+    WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND received_at IS NOT NULL
+), latest AS (
+    SELECT *, CASE WHEN json_valid(properties) THEN properties END AS js FROM kept WHERE rn = 1
+)
+SELECT event_id, user_id, lower(trim(event_type, ' ')) AS event_type, session_id, properties,
+       received_at, CAST(received_at AS DATE) AS event_date, CAST(hour(received_at) AS BIGINT) AS event_hour,
+       json_extract_string(js, '$.page') AS page,
+       CASE WHEN json_type(js, '$.duration_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+            THEN CAST(round(TRY_CAST(json_extract_string(js, '$.duration_ms') AS DECIMAL(38, 6))) AS DECIMAL(38, 0))
+       END AS duration_ms,
+       json_extract_string(js, '$.referrer') AS referrer,
+       _ingested_at, _source_file, TIMESTAMP '2025-07-01 00:00:00' AS _transformed_at
+FROM latest
+"""
+
+STG_TRANSACTIONS_SQL = """
+WITH kept AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY txn_id ORDER BY _ingested_at DESC, updated_at DESC NULLS LAST, user_id DESC NULLS LAST,
+            amount DESC NULLS LAST, currency DESC NULLS LAST, status DESC NULLS LAST, type DESC NULLS LAST,
+            created_at DESC NULLS LAST) AS rn
+    FROM raw_transactions
+    WHERE txn_id IS NOT NULL AND created_at IS NOT NULL AND amount > 0
+)
+SELECT txn_id, user_id, CAST(round(amount, 4) AS DECIMAL(18, 4)) AS amount,
+       upper(coalesce(currency, 'USD')) AS currency,
+       lower(trim(status, ' ')) AS status, lower(trim(type, ' ')) AS txn_type,
+       created_at, updated_at, CAST(created_at AS DATE) AS txn_date,
+       coalesce(status = 'completed', false) AS is_completed,
+       CASE WHEN amount > 1000 THEN 'high' WHEN amount > 100 THEN 'medium' ELSE 'low' END AS amount_tier,
+       _ingested_at
+FROM kept WHERE rn = 1
+"""
