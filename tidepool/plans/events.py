@@ -463,3 +463,24 @@ SELECT r.event_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(*) - any_value
 FROM raw_events r JOIN dc USING (event_id) JOIN cc USING (event_id)
 GROUP BY r.event_id HAVING count(*) >= 2
 """
+
+PROPERTY_PARSE_ERRORS_SQL = """
+WITH p AS (
+    SELECT properties, CASE WHEN json_valid(properties) THEN properties END AS js FROM raw_events
+), k AS (
+    SELECT properties, js, json_type(js) = 'OBJECT' AS obj, json_type(js, '$.page') AS page_t,
+           json_type(js, '$.duration_ms') AS dur_t, json_type(js, '$.referrer') AS ref_t,
+           TRY_CAST(json_extract_string(js, '$.duration_ms') AS DECIMAL(38, 6)) AS dur_n
+    FROM p
+), c AS (
+    SELECT 'null_properties' AS problem, count_if(properties IS NULL) AS n FROM k
+    UNION ALL SELECT 'malformed_json', count_if(properties IS NOT NULL AND js IS NULL) FROM k
+    UNION ALL SELECT 'not_object', count_if(js IS NOT NULL AND NOT obj) FROM k
+    UNION ALL SELECT 'page_missing', count_if(obj AND (page_t IS NULL OR page_t = 'NULL')) FROM k
+    UNION ALL SELECT 'duration_missing', count_if(obj AND (dur_t IS NULL OR dur_t = 'NULL')) FROM k
+    UNION ALL SELECT 'duration_not_numeric', count_if(obj AND dur_t IS NOT NULL AND dur_t <> 'NULL'
+                                                     AND (dur_t IN ('BOOLEAN', 'ARRAY', 'OBJECT') OR dur_n IS NULL)) FROM k
+    UNION ALL SELECT 'referrer_missing', count_if(obj AND (ref_t IS NULL OR ref_t = 'NULL')) FROM k
+)
+SELECT problem, CAST(n AS BIGINT) AS row_count FROM c WHERE n > 0
+"""
