@@ -275,7 +275,7 @@ class TableStore:
         sizes = (
             self.spark.read.format("binaryFile")
             .option("pathGlobFilter", "*.parquet")
-            .load(*v.folders)
+            .load(list(v.folders))
             .agg(F.sum("length"))
             .first()[0]
         )
