@@ -188,6 +188,66 @@ def revenue_trend_fit(fact: DataFrame) -> DataFrame:
     )
 
 
+FORECAST_HORIZON_DAYS = 28
+FORECAST_HISTORY_DAYS = 84
+FORECAST_Z = 1.96
+
+
+def revenue_forecast(
+    fact: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, history_days: int = FORECAST_HISTORY_DAYS
+) -> DataFrame:
+    """Daily gross revenue for the next ``horizon`` days per currency.
+
+    Model: over the last ``history_days`` calendar days up to the currency's
+    latest sales day (days without sales count as zero), a least-squares trend
+    plus an additive day-of-week effect (mean residual per weekday).  The band
+    is the forecast +/- 1.96 residual standard deviations, floored at zero.
+    Every step is an aggregate or join over at most ``history_days`` rows per
+    currency, so the work stays small however many transactions feed the fact.
+    """
+    daily = fact.select("currency", "txn_date", F.col("gross_revenue").cast("double").alias("y"))
+    last = daily.groupBy("currency").agg(F.max("txn_date").alias("last_date"))
+    spine = last.select(
+        "currency", "last_date",
+        F.explode(F.sequence(F.date_sub("last_date", history_days - 1), F.col("last_date"))).alias("day"),
+    )
+    hist = spine.join(daily, (spine["currency"] == daily["currency"]) & (spine["day"] == daily["txn_date"]), "left").select(
+        spine["currency"], "last_date", "day", F.coalesce("y", F.lit(0.0)).alias("y"),
+        F.datediff("day", "last_date").cast("double").alias("t"), F.dayofweek("day").alias("dow"),
+    )
+    fit = hist.groupBy("currency").agg(
+        F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept")
+    )
+    resid = hist.join(fit, "currency").withColumn(
+        "r", F.col("y") - (F.col("intercept") + F.coalesce("slope", F.lit(0.0)) * F.col("t"))
+    )
+    season = resid.groupBy("currency", "dow").agg(F.avg("r").alias("season"))
+    spread = resid.join(season, ["currency", "dow"]).groupBy("currency").agg(
+        F.stddev_pop(F.col("r") - F.col("season")).alias("sigma")
+    )
+    future = last.select(
+        "currency", "last_date",
+        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date"),
+    ).select(
+        "currency", "forecast_date", F.datediff("forecast_date", "last_date").cast("int").alias("horizon_day"),
+        F.dayofweek("forecast_date").alias("dow"),
+    )
+    pred = (
+        future.join(fit, "currency").join(season, ["currency", "dow"], "left").join(spread, "currency", "left")
+        .withColumn(
+            "_p",
+            F.col("intercept") + F.coalesce("slope", F.lit(0.0)) * F.col("horizon_day") + F.coalesce("season", F.lit(0.0)),
+        )
+    )
+    band = F.lit(FORECAST_Z) * F.coalesce("sigma", F.lit(0.0))
+    return pred.select(
+        "currency", "forecast_date", "horizon_day",
+        F.greatest(F.col("_p"), F.lit(0.0)).alias("forecast_revenue"),
+        F.greatest(F.col("_p") - band, F.lit(0.0)).alias("lower_bound"),
+        F.greatest(F.col("_p") + band, F.lit(0.0)).alias("upper_bound"),
+    )
+
+
 # -- jobs over a folder of tables ------------------------------------------------------------
 def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_transactions(spark, tables_dir)
@@ -239,6 +299,10 @@ def run_revenue_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_trend_fit(_fact(spark, tables_dir))
 
 
+def run_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_forecast(_fact(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) for the revenue reports; the test suite
 # compares each Spark report with it over the same raw tables.
 def _stg_sql() -> str:
