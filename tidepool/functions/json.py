@@ -12,35 +12,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Type names ``schema_of_variant`` reports for JSON numbers.
-_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_SCALAR_TEXT = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\s*$"
+_SCALAR_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+_JSON_BLANKS = " \t\n\r"
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_text(c: Column | str) -> Column:
-    """True when the text is exactly one JSON value; NULL text gives NULL."""
-    text = _as_column(c)
-    first = F.regexp_extract(text, r"^\s*(\S)", 1)
-    last = F.regexp_extract(text, r"(\S)\s*$", 1)
-    closes = (
+def _json_shape_ok(text: Column) -> Column:
+    """The last non-blank character closes the value the first one opens."""
+    t = F.btrim(text, F.lit(_JSON_BLANKS))
+    first, last = F.substring(t, 1, 1), F.right(t, F.lit(1))
+    return (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
         .when(first == '"', last == '"')
-        .otherwise(text.rlike(_SCALAR_TEXT))
-    )
-    return F.when(text.isNull(), F.lit(None)).otherwise(
-        F.try_parse_json(text).isNotNull() & closes
+        .otherwise(t.rlike(_SCALAR_TEXT))
     )
 
 
+def is_json_text(c: Column | str) -> Column:
+    """True when the text is exactly one JSON value; NULL text gives NULL."""
+    text = _as_column(c)
+    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull() & _json_shape_ok(text))
+
+
 def json_value(c: Column | str) -> Column:
-    """VARIANT of a JSON text column; NULL when the text is NULL or malformed."""
+    """VARIANT of a JSON text column; NULL when the text is NULL or malformed.
+
+    Bind the result to a column (``withColumn``) before extracting several
+    fields, so the text is parsed once per row.
+    """
     text = _as_column(c)
-    return F.when(is_json_text(text), F.try_parse_json(text))
+    return F.when(_json_shape_ok(text), F.try_parse_json(text))
 
 
 def json_kind(v: Column, path: str | None = None) -> Column:
@@ -57,20 +62,14 @@ def json_text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def _is_numeric_kind(kind: Column) -> Column:
-    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
-
-
 def json_number(v: Column, path: str) -> Column:
     """A JSON number, or a string holding one, rounded half away from zero to an integer.
 
     Booleans, objects, arrays and non-numeric strings give NULL.
     """
-    kind = json_kind(v, path)
-    return F.when(
-        _is_numeric_kind(kind) | (kind == "STRING"),
-        F.try_variant_get(v, path, "decimal(38,0)"),
-    )
+    # Objects, arrays and non-numeric strings fail the cast; only booleans
+    # convert to a number without being one, so rule them out by type.
+    return F.when(json_kind(v, path) != "BOOLEAN", F.try_variant_get(v, path, "decimal(38,0)"))
 
 
 def json_number_problem(v: Column, path: str) -> Column:

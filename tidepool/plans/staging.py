@@ -49,8 +49,10 @@ def stage_events(raw_events: DataFrame, as_of: dt.datetime) -> DataFrame:
         "received_at", "_ingested_at", "_source_file",
     )
     latest = latest_per_key(kept, "event_id", ["_ingested_at", "received_at"])
-    props = json_value("properties")
-    return latest.select(
+    # Parse once per row, then read the fields from the parsed value.
+    parsed = latest.withColumn("_v", json_value("properties"))
+    props = F.col("_v")
+    return parsed.select(
         "event_id",
         "user_id",
         lower_trim("event_type").alias("event_type"),

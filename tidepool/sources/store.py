@@ -154,10 +154,11 @@ class TableStore:
     ) -> tuple[list[str], list[str | None]]:
         seg_path = f"{self.path(namespace, table)}/seg={segment}"
         if partition_by:
-            # Range-partition on the partition column first so each task writes
-            # few partition folders: files stay near (tasks + partitions), not
-            # (tasks x partitions), and a hot date is still split by sampling.
-            df = df.repartitionByRange(partition_by).sortWithinPartitions(partition_by)
+            # Rebalance on the partition column so each task writes few partition
+            # folders (files stay near tasks + partitions, not tasks x partitions).
+            # Adaptive execution splits a hot partition value over several tasks
+            # and merges small ones, with no sampling pass over the input.
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
