@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.plans import checks, incremental, marts
-from tidepool.plans.models import MARTS, STAGING, open_store, read_stg_transactions
+from tidepool.plans.models import (
+    MARTS,
+    STAGING,
+    open_store,
+    read_fct_daily_revenue,
+    read_stg_transactions,
+    write_fct_daily_revenue,
+)
 from tidepool.plans.monitoring import source_freshness
 from tidepool.session import as_timestamp
 from tidepool.sources.raw import RAW_SCHEMAS, read_raw
@@ -88,11 +95,11 @@ def refresh_full(
     as_of = as_timestamp(as_of)
     update_staging(spark, tables_dir, store, as_of, rebuild)
     stg = read_stg_transactions(store)
-    store.overwrite(MARTS, "fct_daily_revenue", marts.fct_daily_revenue(stg, as_of), partition_by="txn_date")
+    write_fct_daily_revenue(store, marts.fct_daily_revenue(stg, as_of))
     store.overwrite(MARTS, "dim_users", marts.dim_users(read_raw(spark, tables_dir, "users"), stg, as_of))
     tables = {
         **_staging_tables(store),
-        "fct_daily_revenue": store.read(MARTS, "fct_daily_revenue"),
+        "fct_daily_revenue": read_fct_daily_revenue(store),
         "dim_users": store.read(MARTS, "dim_users"),
     }
     checks.run_data_tests(spark, tables, checks.ALL_CHECKS)
@@ -108,11 +115,11 @@ def data_tests(
     as_of = as_timestamp(as_of)
     update_staging(spark, tables_dir, store, as_of, rebuild=True)
     stg = read_stg_transactions(store)
-    store.overwrite(MARTS, "fct_daily_revenue", marts.fct_daily_revenue(stg, as_of), partition_by="txn_date")
+    write_fct_daily_revenue(store, marts.fct_daily_revenue(stg, as_of))
     store.overwrite(MARTS, "dim_users", marts.dim_users(read_raw(spark, tables_dir, "users"), stg, as_of))
     tables = {
         **_staging_tables(store),
-        "fct_daily_revenue": store.read(MARTS, "fct_daily_revenue"),
+        "fct_daily_revenue": read_fct_daily_revenue(store),
         "dim_users": store.read(MARTS, "dim_users"),
     }
     return checks.run_data_tests(spark, tables, checks.ALL_CHECKS)

@@ -47,7 +47,10 @@ def build_stg_events(
 ) -> DataFrame:
     """Write the staged events table, laid out by event_date, and return it."""
     store = open_store(spark, "stg_events", store)
-    store.overwrite(STAGING, "stg_events", staged_events(spark, tables_dir, as_of), partition_by="event_date")
+    store.overwrite(
+        STAGING, "stg_events", staged_events(spark, tables_dir, as_of), partition_by="event_date",
+        sort_by=("event_type",),
+    )
     return store.read(STAGING, "stg_events")
 
 
@@ -73,19 +76,32 @@ def build_stg_transactions(
     """Write the staged transactions table, laid out by month of txn_date, and return it."""
     store = open_store(spark, "stg_transactions", store)
     store.overwrite(
-        STAGING, "stg_transactions", with_txn_month(staged_transactions(spark, tables_dir)), partition_by=TXN_MONTH
+        STAGING, "stg_transactions", with_txn_month(staged_transactions(spark, tables_dir)), partition_by=TXN_MONTH,
+        sort_by=("txn_date",),
     )
     return read_stg_transactions(store)
 
 
+def write_fct_daily_revenue(store: TableStore, fact: DataFrame):
+    """Store the fact in month folders, rows sorted by txn_date (a few thousand rows per
+    currency-year never justify one folder per day)."""
+    return store.overwrite(
+        MARTS, "fct_daily_revenue", with_txn_month(fact), partition_by=TXN_MONTH, sort_by=("txn_date", "currency")
+    )
+
+
+def read_fct_daily_revenue(store: TableStore) -> DataFrame:
+    return store.read(MARTS, "fct_daily_revenue").drop(TXN_MONTH)
+
+
 def build_fct_daily_revenue(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, store: TableStore | None = None
 ) -> DataFrame:
     """Overwrite the daily revenue fact (laid out by txn_date) and return it."""
     store = open_store(spark, "fct_daily_revenue", store)
     fact = marts.fct_daily_revenue(staged_transactions(spark, tables_dir), as_of_value(as_of))
-    store.overwrite(MARTS, "fct_daily_revenue", fact, partition_by="txn_date")
-    return store.read(MARTS, "fct_daily_revenue")
+    write_fct_daily_revenue(store, fact)
+    return read_fct_daily_revenue(store)
 
 
 def build_dim_users(

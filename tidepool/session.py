@@ -23,6 +23,9 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+    # Coalescing keeps at least this much per task, so small jobs still use every
+    # core while large shuffles stay bounded by the advisory partition size.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
     # Listing many partition folders runs as a Spark job; one task per core
     # lists many folders each instead of one tiny task per folder.
     spark.conf.set(

@@ -150,7 +150,8 @@ class TableStore:
 
     # -- writing -------------------------------------------------------------------
     def _write_segment(
-        self, namespace: str, table: str, df: DataFrame, partition_by: str | None, segment: str
+        self, namespace: str, table: str, df: DataFrame, partition_by: str | None, segment: str,
+        sort_by: tuple[str, ...] = (),
     ) -> tuple[list[str], list[str | None]]:
         seg_path = f"{self.path(namespace, table)}/seg={segment}"
         if partition_by:
@@ -158,7 +159,9 @@ class TableStore:
             # folders (files stay near tasks + partitions, not tasks x partitions).
             # Adaptive execution splits a hot partition value over several tasks
             # and merges small ones, with no sampling pass over the input.
-            df = df.hint("rebalance", partition_by)
+            df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+        elif sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -212,11 +215,12 @@ class TableStore:
         return committed
 
     def overwrite(
-        self, namespace: str, table: str, df: DataFrame, partition_by: str | None = None
+        self, namespace: str, table: str, df: DataFrame, partition_by: str | None = None,
+        sort_by: tuple[str, ...] = (),
     ) -> TableVersion:
-        """Replace the whole table with ``df``."""
+        """Replace the whole table with ``df`` (rows sorted by ``sort_by`` within each file)."""
         previous = self.current(namespace, table)
-        folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id())
+        folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id(), sort_by)
         return self._commit(
             namespace, table, df.schema, partition_by, folders, values, "overwrite", previous
         )
@@ -240,7 +244,8 @@ class TableStore:
         return self._commit(namespace, table, schema, partition_by, folders, values, "append", previous)
 
     def replace_partitions(
-        self, namespace: str, table: str, df: DataFrame, partition_by: str, affected: list[str | None]
+        self, namespace: str, table: str, df: DataFrame, partition_by: str, affected: list[str | None],
+        sort_by: tuple[str, ...] = (),
     ) -> TableVersion:
         """Rewrite only the ``affected`` partition values with the rows of ``df``.
 
@@ -249,9 +254,9 @@ class TableStore:
         """
         previous = self.current(namespace, table)
         if previous is None:
-            return self.overwrite(namespace, table, df, partition_by)
+            return self.overwrite(namespace, table, df, partition_by, sort_by)
         hit = set(affected)
-        folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id())
+        folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id(), sort_by)
         kept = [
             (f, v)
             for f, v in zip(previous.folders, previous.partition_values)
