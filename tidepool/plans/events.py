@@ -275,8 +275,9 @@ def property_parse_errors(raw_events: DataFrame) -> DataFrame:
 
 
 # -- jobs over a folder of tables ------------------------------------------------------------
-def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_events(spark, tables_dir)
+def _staged(spark: SparkSession, tables_dir: str, with_properties: bool = False) -> DataFrame:
+    """Staged events; the lean form unless the report reads page, duration or referrer."""
+    return staged_events(spark, tables_dir, with_properties=with_properties)
 
 
 def run_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,19 +293,19 @@ def run_event_type_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_pages(_staged(spark, tables_dir))
+    return top_pages(_staged(spark, tables_dir, with_properties=True))
 
 
 def run_page_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_duration_stats(_staged(spark, tables_dir))
+    return page_duration_stats(_staged(spark, tables_dir, with_properties=True))
 
 
 def run_referrer_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return referrer_breakdown(_staged(spark, tables_dir))
+    return referrer_breakdown(_staged(spark, tables_dir, with_properties=True))
 
 
 def run_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_summary(_staged(spark, tables_dir))
+    return session_summary(_staged(spark, tables_dir, with_properties=True))
 
 
 def run_user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

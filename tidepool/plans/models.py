@@ -26,10 +26,12 @@ def open_store(spark: SparkSession, job: str, store: TableStore | None = None) -
     return store or TableStore(spark, work_root(spark, job), new=True)
 
 
-def staged_events(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Staged events as a plan over the raw table (not stored)."""
+def staged_events(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, with_properties: bool = True
+) -> DataFrame:
+    """Staged events as a plan over the raw table (not stored); see ``stage_events`` for the lean form."""
     configure(spark)
-    return staging.stage_events(read_raw(spark, tables_dir, "events"), as_of_value(as_of))
+    return staging.stage_events(read_raw(spark, tables_dir, "events"), as_of_value(as_of), with_properties)
 
 
 def staged_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

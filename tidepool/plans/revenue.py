@@ -282,7 +282,7 @@ def run_daily_revenue_anomalies(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_arpu_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arpu_daily(staged_events(spark, tables_dir), _stg(spark, tables_dir))
+    return arpu_daily(staged_events(spark, tables_dir, with_properties=False), _stg(spark, tables_dir))
 
 
 def run_latest_transaction_state(spark: SparkSession, tables_dir: str) -> DataFrame:

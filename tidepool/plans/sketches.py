@@ -48,7 +48,7 @@ def approx_top_pages(staged: DataFrame, k: int = TOP_PAGES, capacity: int = HEAV
 
 
 def run_approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_daily_active_users(staged_events(spark, tables_dir))
+    return approx_daily_active_users(staged_events(spark, tables_dir, with_properties=False))
 
 
 def run_approx_unique_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,32 +42,41 @@ def valid_events(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(raw_events: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Validate, keep the latest copy of each event and flatten its properties."""
+def stage_events(raw_events: DataFrame, as_of: dt.datetime, with_properties: bool = True) -> DataFrame:
+    """Validate, keep the latest copy of each event and flatten its properties.
+
+    ``with_properties=False`` gives the lean form for reports that never read
+    page, duration or referrer: the JSON text (the widest column) and the
+    source path are not read from storage at all, and the output lacks
+    properties, page, duration_ms, referrer and _source_file.  The surviving
+    row per event is the same as in the full form for every remaining column.
+    """
+    wide = ["properties", "_source_file"] if with_properties else []
     kept = valid_events(raw_events).select(
-        "event_id", "user_id", "event_type", "session_id", "properties",
-        "received_at", "_ingested_at", "_source_file",
+        "event_id", "user_id", "event_type", "session_id", *wide, "received_at", "_ingested_at",
     )
     latest = latest_per_key(kept, "event_id", ["_ingested_at", "received_at"])
-    # Parse once per row, then read the fields from the parsed value.
-    parsed = latest.withColumn("_v", json_value("properties"))
+    if with_properties:
+        # Parse once per row, then read the fields from the parsed value.
+        latest = latest.withColumn("_v", json_value("properties"))
     props = F.col("_v")
-    return parsed.select(
-        "event_id",
-        "user_id",
+    fields = [
+        F.col("event_id"),
+        F.col("user_id"),
         lower_trim("event_type").alias("event_type"),
-        "session_id",
-        "properties",
+        F.col("session_id"),
+        F.col("properties") if with_properties else None,
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
         F.to_date("received_at").alias("event_date"),
         F.hour("received_at").cast("bigint").alias("event_hour"),
-        json_text(props, "$.page").alias("page"),
-        json_number(props, "$.duration_ms").alias("duration_ms"),
-        json_text(props, "$.referrer").alias("referrer"),
-        "_ingested_at",
-        "_source_file",
+        json_text(props, "$.page").alias("page") if with_properties else None,
+        json_number(props, "$.duration_ms").alias("duration_ms") if with_properties else None,
+        json_text(props, "$.referrer").alias("referrer") if with_properties else None,
+        F.col("_ingested_at"),
+        F.col("_source_file") if with_properties else None,
         F.lit(as_of).cast("timestamp_ntz").alias("_transformed_at"),
-    )
+    ]
+    return latest.select(*[f for f in fields if f is not None])
 
 
 def valid_transactions(raw_transactions: DataFrame) -> DataFrame:
