@@ -162,7 +162,8 @@ class TableStore:
             df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
         elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        writer = df.write.mode("overwrite")
+        # Segment folders are always new, so nothing already stored is touched.
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(seg_path)
@@ -229,13 +230,21 @@ class TableStore:
         self, namespace: str, table: str, df: DataFrame, segment: str | None = None,
         partition_by: str | None = None,
     ) -> TableVersion:
-        """Add rows.  A fixed ``segment`` name makes a replayed append idempotent."""
+        """Add rows.
+
+        A fixed ``segment`` name makes a replayed append idempotent: the replay
+        writes a fresh folder and the new version swaps it in for the folder an
+        earlier attempt of the same segment left, so its rows appear once.
+        """
         previous = self.current(namespace, table)
-        folders, values = self._write_segment(
-            namespace, table, df, partition_by, segment or _segment_id()
-        )
+        name = f"{segment}.{uuid.uuid4().hex[:8]}" if segment else _segment_id()
+        folders, values = self._write_segment(namespace, table, df, partition_by, name)
         if previous is not None:
-            kept = [(f, v) for f, v in zip(previous.folders, previous.partition_values) if f not in folders]
+            same = f"/seg={segment}." if segment else None
+            kept = [
+                (f, v) for f, v in zip(previous.folders, previous.partition_values)
+                if not (same and same in f + "/")
+            ]
             folders = [f for f, _ in kept] + folders
             values = [v for _, v in kept] + values
             schema = previous.schema
