@@ -397,3 +397,33 @@ SELECT currency, CAST(count(*) AS BIGINT) AS n, regr_slope(y, x) AS slope, regr_
        CASE WHEN var_pop(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM d GROUP BY 1 HAVING count(DISTINCT x) >= 2
 """
+
+TXN_STATUS_HISTORY_SQL = """
+WITH v AS (
+    SELECT txn_id, updated_at AS u, _ingested_at AS i, coalesce(lower(trim(status, ' ')), 'null') AS s
+    FROM raw_transactions
+), o AS (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY u NULLS FIRST, i, s) AS rn,
+           lag(s) OVER (PARTITION BY txn_id ORDER BY u NULLS FIRST, i, s) AS prev
+    FROM v
+), late AS (
+    SELECT DISTINCT a.txn_id FROM v a JOIN v b ON a.txn_id = b.txn_id AND a.u > b.u AND a.i < b.i
+)
+SELECT txn_id, CAST(count(*) AS BIGINT) AS versions,
+       string_agg(CASE WHEN prev IS NULL OR prev <> s THEN s END, '>' ORDER BY rn) AS status_path,
+       arg_min(s, rn) AS first_status, arg_max(s, rn) AS last_status,
+       txn_id IN (SELECT txn_id FROM late) AS out_of_order
+FROM o GROUP BY txn_id
+"""
+
+DAILY_REVENUE_ANOMALIES_SQL = f"""
+WITH f AS ({marts.FCT_DAILY_REVENUE_SQL}), w AS (
+    SELECT txn_date, currency, gross_revenue,
+           count(*) OVER t AS h, avg(CAST(gross_revenue AS DOUBLE)) OVER t AS trailing_mean,
+           stddev_pop(CAST(gross_revenue AS DOUBLE)) OVER t AS trailing_std
+    FROM f WINDOW t AS (PARTITION BY currency ORDER BY txn_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT txn_date, currency, gross_revenue, trailing_mean, trailing_std,
+       (CAST(gross_revenue AS DOUBLE) - trailing_mean) / trailing_std AS z_score
+FROM w WHERE h >= 7 AND trailing_std > 0 AND abs((CAST(gross_revenue AS DOUBLE) - trailing_mean) / trailing_std) > 3
+"""
