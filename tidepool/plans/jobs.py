@@ -141,6 +141,16 @@ STORED_TABLES = (
 )
 
 
+def raw_clustering(table: str) -> tuple:
+    """Row order of a stored raw table: events by event date then type, transactions
+    by creation date, so date filters skip row groups by their statistics."""
+    if table == "events":
+        return (F.to_date("received_at"), F.col("event_type"))
+    if table == "transactions":
+        return (F.to_date("created_at"),)
+    return ()
+
+
 def table_stats(store: TableStore) -> DataFrame:
     """Rows, stored size and last write of every raw, staging and mart table in the store."""
     spark = store.spark
@@ -160,6 +170,6 @@ def refresh_full_with_stats(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Store the raw tables as given, run the full refresh, and report every stored table."""
     store = open_store(spark, "table_stats")
     for table in RAW_SCHEMAS:
-        store.overwrite("raw", table, read_raw(spark, tables_dir, table))
+        store.overwrite("raw", table, read_raw(spark, tables_dir, table), sort_by=raw_clustering(table))
     refresh_full(spark, tables_dir, store, as_of)
     return table_stats(store)

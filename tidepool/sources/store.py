@@ -151,7 +151,7 @@ class TableStore:
     # -- writing -------------------------------------------------------------------
     def _write_segment(
         self, namespace: str, table: str, df: DataFrame, partition_by: str | None, segment: str,
-        sort_by: tuple[str, ...] = (),
+        sort_by: tuple = (),
     ) -> tuple[list[str], list[str | None]]:
         seg_path = f"{self.path(namespace, table)}/seg={segment}"
         if partition_by:
@@ -217,7 +217,7 @@ class TableStore:
 
     def overwrite(
         self, namespace: str, table: str, df: DataFrame, partition_by: str | None = None,
-        sort_by: tuple[str, ...] = (),
+        sort_by: tuple = (),
     ) -> TableVersion:
         """Replace the whole table with ``df`` (rows sorted by ``sort_by`` within each file)."""
         previous = self.current(namespace, table)
@@ -254,7 +254,7 @@ class TableStore:
 
     def replace_partitions(
         self, namespace: str, table: str, df: DataFrame, partition_by: str, affected: list[str | None],
-        sort_by: tuple[str, ...] = (),
+        sort_by: tuple = (),
     ) -> TableVersion:
         """Rewrite only the ``affected`` partition values with the rows of ``df``.
 
