@@ -224,10 +224,17 @@ def ingest_lag_report(raw_events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(raw_events: DataFrame) -> DataFrame:
-    """Event ids with two or more raw rows, how the copies differ and where they came from."""
+    """Event ids with two or more raw rows, how the copies differ and where they came from.
+
+    Repeated ids are found from the id column alone (a narrow shuffle), and
+    only their rows go on to the distinct counts, so the wide rows of the
+    vast majority of events, which occur once, are never expanded.
+    """
+    repeated = raw_events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    copies = raw_events.join(repeated.select("event_id"), "event_id", "left_semi")
     whole = F.struct(*[F.col(c) for c in raw_events.columns])
     content = F.struct("user_id", "event_type", "session_id", "properties", "received_at")
-    agg = raw_events.groupBy("event_id").agg(
+    agg = copies.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(whole).alias("_distinct_rows"),
         F.count_distinct("_source_file").alias("files"),
@@ -235,7 +242,7 @@ def duplicate_event_report(raw_events: DataFrame) -> DataFrame:
         F.max("_ingested_at").alias("last_ingested_at"),
         F.count_distinct(content).alias("_contents"),
     )
-    return agg.where(F.col("copies") >= 2).select(
+    return agg.select(
         "event_id", "copies", (F.col("copies") - F.col("_distinct_rows")).alias("exact_copies"), "files",
         "first_ingested_at", "last_ingested_at", (F.col("_contents") > 1).alias("content_differs"),
     )
