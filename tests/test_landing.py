@@ -43,6 +43,10 @@ def landing(tmp_path):
             "metadata": [None], "created_at": pa.array([T0], pa.timestamp("us")),
             "updated_at": pa.array([T0], pa.timestamp("us")),
         }),
+        # No currency column at all, same types as the declared ones: the default applies.
+        _write(root, "transactions/e.parquet", {
+            "txn_id": ["e1"], "amount": pa.array([Decimal("3.0000")], pa.decimal128(18, 4)), "status": ["completed"],
+        }),
         # A NULL key in the second row rejects the whole file.
         _write(root, "transactions/c.parquet", {"txn_id": ["c1", None], "amount": pa.array([Decimal("1"), Decimal("2")], pa.decimal128(18, 4))}),
         # A four-letter currency rejects the file.
@@ -63,7 +67,7 @@ def test_load_binds_by_name_casts_drift_and_rejects_whole_files(spark, tmp_path,
     assert c.status == "LOAD_FAILED" and c.row_count is None and "row 2" in c.first_error_message
     assert d.status == "LOAD_FAILED" and "currency" in d.first_error_message
     raw = {r.txn_id: r for r in store.read(RAW, "transactions").collect()}
-    assert set(raw) == {"a1", "a2", "b1"}
+    assert set(raw) == {"a1", "a2", "b1", "e1"}
     assert raw["a2"].currency == "EUR" and raw["a1"].amount == Decimal("10.5000")
     assert raw["b1"].amount == Decimal("12.2500") and raw["b1"].currency == "USD"
     assert len({r._ingested_at for r in raw.values()}) == 1
@@ -76,8 +80,8 @@ def test_reoffered_files_skip_loaded_and_retry_rejected(spark, tmp_path, landing
     second = {r.file_name: r.status for r in load_files(spark, store, "transactions", str(root), names).collect()}
     assert second == {"transactions/c.parquet": "LOAD_FAILED", "transactions/d.parquet": "LOAD_FAILED"}
     assert load_files(spark, store, "transactions", str(root), []).count() == 0
-    assert store.read(RAW, "transactions").count() == 3
-    assert store.read(AUDIT, LOAD_HISTORY).count() == 6
+    assert store.read(RAW, "transactions").count() == 4
+    assert store.read(AUDIT, LOAD_HISTORY).count() == 7
 
 
 def test_chunked_load_matches_single_chunk(spark, tmp_path, landing):
@@ -90,4 +94,13 @@ def test_chunked_load_matches_single_chunk(spark, tmp_path, landing):
         for r in load_files(spark, many, "transactions", str(root), names, chunk_size=1).collect()
     )
     assert a == b
-    assert sorted(r.txn_id for r in many.read(RAW, "transactions").collect()) == ["a1", "a2", "b1"]
+    assert sorted(r.txn_id for r in many.read(RAW, "transactions").collect()) == ["a1", "a2", "b1", "e1"]
+
+
+def test_missing_currency_column_gets_default_in_shared_read(spark, tmp_path, landing):
+    root, names = landing
+    store = TableStore(spark, str(tmp_path / "wh"), new=True)
+    clean = [n for n in names if n in ("transactions/a.parquet", "transactions/e.parquet")]
+    load_files(spark, store, "transactions", str(root), clean)
+    raw = {r.txn_id: r.currency for r in store.read(RAW, "transactions").collect()}
+    assert raw == {"a1": "USD", "a2": "EUR", "e1": "USD"}

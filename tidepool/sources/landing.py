@@ -7,6 +7,10 @@ file, records its first error (lowest row), and leaves the other files to load.
 Accepted rows are stamped with the load time, their landing path and 1-based
 row position.  Files already loaded (a LOADED row in the load log) are skipped.
 
+A column with a default (currency) that a file lacks altogether is filled
+with the default; a NULL value in a file that has the column stays NULL.
+Which files lack it comes from their Parquet footers, read in the executors.
+
 Work is chunked: at most ``chunk_size`` paths are planned at once, and only a
 chunk's per-file verdicts (one small row per file) reach the driver.  A file
 whose physical types differ from the declared ones (say, amount stored as a
@@ -128,6 +132,63 @@ def stamp(rows: DataFrame, table: str, landing_root: str, load_time: dt.datetime
     return stamped.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table].fields])
 
 
+def _arrow_location(uri: str):
+    """A pyarrow filesystem and path for a file URI as Spark reports it."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.split(":", 1)[1].lstrip("/")
+    if uri.startswith("s3a://") or uri.startswith("s3n://"):
+        uri = "s3://" + uri.split("://", 1)[1]
+    return fs.FileSystem.from_uri(uri)
+
+
+def missing_default_columns(spark: SparkSession, table: str, uris: list[str]) -> DataFrame | None:
+    """Per file URI, which defaulted columns its Parquet schema lacks (footers only).
+
+    A shared read cannot tell an absent column from NULL values, so each file's
+    footer is read (in the executors, one small read per file) to decide where
+    the column default applies.  None when the table has no defaults.
+    """
+    defaults = list(COLUMN_DEFAULTS.get(table, {}))
+    if not defaults or not uris:
+        return None
+
+    def probe(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            missing = []
+            for uri in pdf["_uri"]:
+                filesystem, path = _arrow_location(uri)
+                names = {n.lower() for n in pq.read_schema(path, filesystem=filesystem).names}
+                missing.append([c for c in defaults if c.lower() not in names])
+            yield pd.DataFrame({"_uri": pdf["_uri"], "_missing": missing})
+
+    frame = spark.createDataFrame([(u,) for u in uris], "_uri string")
+    return frame.mapInPandas(probe, "_uri string, _missing array<string>")
+
+
+def apply_defaults(spark: SparkSession, table: str, rows: DataFrame, uris: list[str]) -> DataFrame:
+    """Fill defaulted columns for rows of files whose schema lacks them."""
+    flags = missing_default_columns(spark, table, uris)
+    if flags is None:
+        return rows
+    # Spark reports file URIs as file:/x while callers may pass /x: compare by path only.
+    flags = flags.withColumn("_key", F.regexp_replace("_uri", r"^[a-z0-9]+:/+", "/"))
+    joined = rows.withColumn("_key", F.regexp_replace(FILE_COL, r"^[a-z0-9]+:/+", "/")).join(
+        F.broadcast(flags.drop("_uri")), "_key", "left"
+    )
+    for column, value in COLUMN_DEFAULTS[table].items():
+        joined = joined.withColumn(
+            column,
+            F.when(F.array_contains(F.coalesce("_missing", F.array().cast("array<string>")), column), F.lit(value))
+            .otherwise(F.col(column)),
+        )
+    return joined.drop("_key", "_missing")
+
+
 def _verdicts(spark, table, rows, landing_root):
     """Collect one verdict per file of a chunk: (uri, relative path, rows, error)."""
     v = validate(rows, table).withColumn("_rel", _relative(FILE_COL, landing_root))
@@ -142,7 +203,7 @@ def _load_chunk(
     try:
         rows = read_landing(spark, table, paths)
         verdicts = _verdicts(spark, table, rows, landing_root)
-        frames = [rows]
+        frames = [apply_defaults(spark, table, rows, [uri for uri, _, _, err in verdicts if err is None])]
     except Exception as exc:  # a file whose types drifted breaks the shared read
         log.warning("shared read failed (%s); reading %d files one by one", type(exc).__name__, len(paths))
         verdicts, frames = [], []
@@ -257,7 +318,7 @@ def load_batch(
     accepted = [uri for uri, _, _, err in verdicts if err is None]
     if accepted:
         ok = spark.createDataFrame([(u,) for u in accepted], f"{FILE_COL} string")
-        clean = rows.join(F.broadcast(ok), FILE_COL, "left_semi")
+        clean = apply_defaults(spark, table, rows.join(F.broadcast(ok), FILE_COL, "left_semi"), accepted)
         store.append(RAW, table, stamp(clean, table, landing_root, load_time), segment=segment)
     history = [
         (table, rel, LOADED if err is None else LOAD_FAILED, n if err is None else None, err, load_time)
