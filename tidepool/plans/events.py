@@ -186,6 +186,31 @@ def user_retention_cohorts(staged: DataFrame) -> DataFrame:
     )
 
 
+FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout", "purchase")
+
+
+def session_funnel(staged: DataFrame) -> DataFrame:
+    """Sessions per start date reaching each funnel step in order.
+
+    A session reaches step k when it has each of steps 1..k, each first
+    happening no earlier than the previous step's first time.  One grouped
+    pass per session, then a count per start date.
+    """
+    s = staged.where(F.col("session_id").isNotNull())
+    firsts = [F.min(F.when(F.col("event_type") == step, F.col("received_at"))).alias(f"_t{i}") for i, step in enumerate(FUNNEL_STEPS)]
+    per_session = s.groupBy("session_id").agg(F.min("event_date").alias("session_date"), *firsts)
+    reached, cond = [], None
+    for i in range(len(FUNNEL_STEPS)):
+        step = F.col(f"_t{i}").isNotNull() if i == 0 else F.col(f"_t{i}") >= F.col(f"_t{i - 1}")
+        cond = step if cond is None else cond & step
+        reached.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"reached_{FUNNEL_STEPS[i]}"))
+    agg = per_session.groupBy("session_date").agg(F.count(F.lit(1)).alias("sessions"), *reached)
+    return agg.withColumn(
+        "view_to_purchase",
+        F.try_divide(F.col(f"reached_{FUNNEL_STEPS[-1]}").cast("double"), F.col(f"reached_{FUNNEL_STEPS[0]}").cast("double")),
+    )
+
+
 # -- raw-level event reports ---------------------------------------------------------------
 def late_arrivals(raw_events: DataFrame) -> DataFrame:
     rows = valid_events(raw_events).select(
@@ -319,6 +344,10 @@ def run_user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame
     return user_activity_profile(_staged(spark, tables_dir), read_raw(spark, tables_dir, "users"))
 
 
+def run_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_funnel(_staged(spark, tables_dir))
+
+
 def run_heavy_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heavy_users(_staged(spark, tables_dir))
 
@@ -492,3 +521,23 @@ WITH p AS (
 )
 SELECT problem, CAST(n AS BIGINT) AS row_count FROM c WHERE n > 0
 """
+
+SESSION_FUNNEL_SQL = f"""
+WITH p AS (
+    SELECT session_id, min(event_date) AS session_date,
+           min(CASE WHEN event_type = 'page_view' THEN received_at END) AS t0,
+           min(CASE WHEN event_type = 'add_to_cart' THEN received_at END) AS t1,
+           min(CASE WHEN event_type = 'checkout' THEN received_at END) AS t2,
+           min(CASE WHEN event_type = 'purchase' THEN received_at END) AS t3
+    FROM {_stg_sql()} WHERE session_id IS NOT NULL GROUP BY 1
+)
+SELECT session_date, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count_if(coalesce(t0 IS NOT NULL, false)) AS BIGINT) AS reached_page_view,
+       CAST(count_if(coalesce(t0 IS NOT NULL AND t1 >= t0, false)) AS BIGINT) AS reached_add_to_cart,
+       CAST(count_if(coalesce(t0 IS NOT NULL AND t1 >= t0 AND t2 >= t1, false)) AS BIGINT) AS reached_checkout,
+       CAST(count_if(coalesce(t0 IS NOT NULL AND t1 >= t0 AND t2 >= t1 AND t3 >= t2, false)) AS BIGINT) AS reached_purchase,
+       CASE WHEN count_if(coalesce(t0 IS NOT NULL, false)) > 0
+            THEN CAST(count_if(coalesce(t0 IS NOT NULL AND t1 >= t0 AND t2 >= t1 AND t3 >= t2, false)) AS DOUBLE)
+                 / count_if(coalesce(t0 IS NOT NULL, false)) END AS view_to_purchase
+FROM p GROUP BY 1
+"""
