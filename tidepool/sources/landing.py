@@ -293,16 +293,23 @@ def load_folder(
 
 
 def _load_paths(spark, store, table, landing_root, todo: DataFrame, load_time, chunk_size) -> DataFrame:
+    """Load the listed paths chunk by chunk; each chunk's load-log rows are appended as it
+    finishes, so the driver never holds more than one chunk of paths or verdicts."""
     root = landing_root.rstrip("/")
-    history: list[tuple] = []
     names = (r["file_name"] for r in todo.orderBy("file_name").toLocalIterator())
+    segments = []
     for i, chunk in enumerate(_chunks(names, chunk_size)):
         segment = f"load-{load_time:%Y%m%d%H%M%S%f}-{i:05d}-{uuid.uuid4().hex[:6]}"
-        history += _load_chunk(spark, store, table, root, [f"{root}/{p}" for p in chunk], load_time, segment)
-    frame = spark.createDataFrame(history, LOAD_HISTORY_SCHEMA)
-    if history:
-        store.append(AUDIT, LOAD_HISTORY, frame)
-    return frame.select("file_name", "status", "row_count", "first_error_message", "last_load_time")
+        history = _load_chunk(spark, store, table, root, [f"{root}/{p}" for p in chunk], load_time, segment)
+        store.append(AUDIT, LOAD_HISTORY, spark.createDataFrame(history, LOAD_HISTORY_SCHEMA), segment=segment)
+        segments.append(segment)
+    columns = ["file_name", "status", "row_count", "first_error_message", "last_load_time"]
+    if not segments:
+        return spark.createDataFrame([], LOAD_HISTORY_SCHEMA).select(*columns)
+    logged = store.read(AUDIT, LOAD_HISTORY)
+    return logged.where(
+        (F.col("table_name") == table) & (F.col("last_load_time") == F.lit(load_time).cast("timestamp_ntz"))
+    ).select(*columns)
 
 
 def load_batch(
