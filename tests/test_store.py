@@ -55,3 +55,13 @@ def test_reopened_store_finds_latest_version(spark, tmp_path):
     assert again.current("s", "t").version == 2
     assert _rows(again.read("s", "t")) == [("b", dt.date(2024, 1, 1), 2)]
     assert again.current("s", "missing") is None
+
+
+def test_compact_keeps_rows_in_fewer_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), new=True)
+    for i in range(4):
+        store.append("s", "t", spark.createDataFrame([(f"k{i}", dt.date(2024, 1, 1), i)], SCHEMA), segment=f"b{i}")
+    before = store.current("s", "t")
+    after = store.compact("s", "t")
+    assert len(before.folders) == 4 and len(after.folders) == 1
+    assert _rows(store.read("s", "t")) == _rows(store.read("s", "t", before))

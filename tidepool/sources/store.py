@@ -282,6 +282,19 @@ class TableStore:
             previous,
         )
 
+    def compact(self, namespace: str, table: str, sort_by: tuple = ()) -> TableVersion | None:
+        """Rewrite the current rows into one new segment (keeping the partition layout).
+
+        Appends add one segment per load, so a table loaded every few minutes
+        collects many small folders; a periodic compaction keeps reads to one
+        folder per partition.  The old files stay in place for readers of
+        older versions.
+        """
+        current = self.current(namespace, table)
+        if current is None:
+            return None
+        return self.overwrite(namespace, table, self.read(namespace, table, current), current.partition_column, sort_by)
+
     # -- statistics ----------------------------------------------------------------
     def stored_bytes(self, namespace: str, table: str) -> int:
         v = self.current(namespace, table)
