@@ -65,3 +65,16 @@ def test_compact_keeps_rows_in_fewer_folders(spark, tmp_path):
     after = store.compact("s", "t")
     assert len(before.folders) == 4 and len(after.folders) == 1
     assert _rows(store.read("s", "t")) == _rows(store.read("s", "t", before))
+
+
+def test_recorded_mark_tracks_largest_value(spark, tmp_path):
+    from tidepool.operators.merge import high_water_mark, upsert
+
+    store = TableStore(spark, str(tmp_path), new=True)
+    schema = "k string, d date, _ingested_at timestamp_ntz"
+    t1, t2 = dt.datetime(2024, 1, 1, 5), dt.datetime(2024, 1, 2, 6)
+    upsert(store, "s", "t", spark.createDataFrame([("a", dt.date(2024, 1, 1), t1)], schema), "k", "d")
+    assert store.mark("s", "t", "_ingested_at") == t1
+    upsert(store, "s", "t", spark.createDataFrame([("b", dt.date(2024, 1, 2), t2)], schema), "k", "d")
+    assert high_water_mark(store, "s", "t") == t2
+    assert TableStore(spark, str(tmp_path)).mark("s", "t", "_ingested_at") == t2

@@ -41,6 +41,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("table_schema", T.StringType()),
         T.StructField("written_at", T.TimestampNTZType()),
         T.StructField("operation", T.StringType()),
+        T.StructField("marks", T.StringType()),
     ]
 )
 _VERSION_DIR = re.compile(r"/_log/v=(\d+)/")
@@ -57,6 +58,7 @@ class TableVersion:
     partition_column: str | None
     schema: T.StructType
     written_at: dt.datetime
+    marks: dict | None = None
 
 
 class TableStore:
@@ -110,6 +112,7 @@ class TableStore:
             partition_column=meta.partition_column,
             schema=T.StructType.fromJson(json.loads(meta.table_schema)),
             written_at=meta.written_at,
+            marks=json.loads(meta.marks) if meta.marks else {},
         )
 
     def exists(self, namespace: str, table: str) -> bool:
@@ -190,14 +193,16 @@ class TableStore:
         values: list[str | None],
         operation: str,
         previous: TableVersion | None,
+        marks: dict | None = None,
     ) -> TableVersion:
         version = (previous.version + 1) if previous else 1
+        marks_json = json.dumps(marks or {}, default=str)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         schema_json = schema.json()
         rows = [
-            (version, f, v, partition_by, schema_json, now, operation)
+            (version, f, v, partition_by, schema_json, now, operation, marks_json)
             for f, v in zip(folders, values)
-        ] or [(version, None, None, partition_by, schema_json, now, operation)]
+        ] or [(version, None, None, partition_by, schema_json, now, operation, marks_json)]
         (
             self.spark.createDataFrame(rows, _LOG_SCHEMA)
             .coalesce(1)
@@ -212,18 +217,50 @@ class TableStore:
             partition_column=partition_by,
             schema=schema,
             written_at=now,
+            marks=marks or {},
         )
         return committed
 
+    def _marks(
+        self, namespace: str, table: str, schema, partition_by, folders, mark_columns, previous: dict | None
+    ) -> dict:
+        """Largest value of each ``mark_columns`` over the newly written folders, kept
+        at least as large as the previous marks (rows are only ever replaced by newer ones)."""
+        if not mark_columns:
+            return dict(previous or {})
+        probe = TableVersion(0, tuple(folders), (), partition_by, schema, dt.datetime.min)
+        row = self._read_folders(namespace, table, probe, folders).agg(
+            *[F.max(c).alias(c) for c in mark_columns]
+        ).first()
+        marks = dict(previous or {})
+        for c in mark_columns:
+            new = row[c].isoformat() if row is not None and row[c] is not None else None
+            old = marks.get(c)
+            marks[c] = max(v for v in (old, new) if v is not None) if (old or new) else None
+        return marks
+
+    def mark(self, namespace: str, table: str, column: str):
+        """The recorded largest value of ``column``; KeyError when the table never recorded it."""
+        v = self.current(namespace, table)
+        if v is None or not v.marks or column not in v.marks:
+            raise KeyError(column)
+        value = v.marks[column]
+        return None if value is None else dt.datetime.fromisoformat(value)
+
     def overwrite(
         self, namespace: str, table: str, df: DataFrame, partition_by: str | None = None,
-        sort_by: tuple = (),
+        sort_by: tuple = (), mark_columns: tuple[str, ...] = (),
     ) -> TableVersion:
-        """Replace the whole table with ``df`` (rows sorted by ``sort_by`` within each file)."""
+        """Replace the whole table with ``df`` (rows sorted by ``sort_by`` within each file).
+
+        ``mark_columns`` (timestamp columns) get their largest value recorded in
+        the version, so incremental readers need not scan the table for it.
+        """
         previous = self.current(namespace, table)
         folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id(), sort_by)
+        marks = self._marks(namespace, table, df.schema, partition_by, folders, mark_columns, None)
         return self._commit(
-            namespace, table, df.schema, partition_by, folders, values, "overwrite", previous
+            namespace, table, df.schema, partition_by, folders, values, "overwrite", previous, marks
         )
 
     def append(
@@ -254,7 +291,7 @@ class TableStore:
 
     def replace_partitions(
         self, namespace: str, table: str, df: DataFrame, partition_by: str, affected: list[str | None],
-        sort_by: tuple = (),
+        sort_by: tuple = (), mark_columns: tuple[str, ...] = (),
     ) -> TableVersion:
         """Rewrite only the ``affected`` partition values with the rows of ``df``.
 
@@ -263,9 +300,10 @@ class TableStore:
         """
         previous = self.current(namespace, table)
         if previous is None:
-            return self.overwrite(namespace, table, df, partition_by, sort_by)
+            return self.overwrite(namespace, table, df, partition_by, sort_by, mark_columns)
         hit = set(affected)
         folders, values = self._write_segment(namespace, table, df, partition_by, _segment_id(), sort_by)
+        marks = self._marks(namespace, table, previous.schema, partition_by, folders, mark_columns, previous.marks)
         kept = [
             (f, v)
             for f, v in zip(previous.folders, previous.partition_values)
@@ -280,6 +318,7 @@ class TableStore:
             [v for _, v in kept] + values,
             "replace_partitions",
             previous,
+            marks,
         )
 
     def compact(self, namespace: str, table: str, sort_by: tuple = ()) -> TableVersion | None:
