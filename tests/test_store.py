@@ -78,3 +78,4 @@ def test_recorded_mark_tracks_largest_value(spark, tmp_path):
     upsert(store, "s", "t", spark.createDataFrame([("b", dt.date(2024, 1, 2), t2)], schema), "k", "d")
     assert high_water_mark(store, "s", "t") == t2
     assert TableStore(spark, str(tmp_path)).mark("s", "t", "_ingested_at") == t2
+
