@@ -81,7 +81,9 @@ def count_failures(tables: dict[str, DataFrame], checks=ALL_CHECKS) -> list[tupl
     return [(c.table, c.column, c.kind, results[c]) for c in checks if c in results]
 
 
-def run_data_tests(spark: SparkSession, tables: dict[str, DataFrame], checks=ALL_CHECKS, fail: bool = True) -> DataFrame:
+def run_data_tests(
+    spark: SparkSession, tables: dict[str, DataFrame], checks=ALL_CHECKS, fail: bool = True
+) -> DataFrame:
     """Count failures of ``checks``; raise :class:`DataTestFailure` if any fails and ``fail``."""
     rows = count_failures(tables, checks)
     bad = [r for r in rows if r[3] > 0]

@@ -43,12 +43,14 @@ def daily_active_users(staged: DataFrame) -> DataFrame:
 
 
 def hourly_event_volume(staged: DataFrame) -> DataFrame:
+    """Events and distinct users per (event_date, event_hour, event_type); a NULL type is its own group."""
     return staged.groupBy("event_date", "event_hour", "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
 
 
 def event_type_daily_mix(staged: DataFrame) -> DataFrame:
+    """Each event type's share of its day's events; the window runs over the per-day counts only."""
     per_type = staged.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).alias("events"))
     day = Window.partitionBy("event_date")
     return per_type.select(
@@ -58,6 +60,7 @@ def event_type_daily_mix(staged: DataFrame) -> DataFrame:
 
 
 def referrer_breakdown(staged: DataFrame) -> DataFrame:
+    """Events, users and sessions per (event_date, referrer); events without a referrer form one group."""
     return staged.groupBy("event_date", "referrer").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_id").alias("users"),
@@ -67,6 +70,7 @@ def referrer_breakdown(staged: DataFrame) -> DataFrame:
 
 # -- pages ------------------------------------------------------------------------------
 def page_views(staged: DataFrame) -> DataFrame:
+    """Staged page_view events that name a page."""
     return staged.where((F.col("event_type") == PAGE_VIEW) & F.col("page").isNotNull())
 
 
@@ -81,6 +85,7 @@ def top_pages(staged: DataFrame, k: int = 100) -> DataFrame:
 
 
 def page_duration_stats(staged: DataFrame) -> DataFrame:
+    """Per page: samples, mean, exact median and p95 of time on page, and the longest visit."""
     timed = staged.where(F.col("page").isNotNull() & F.col("duration_ms").isNotNull())
     agg = timed.groupBy("page").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -122,6 +127,7 @@ def known_users(raw_users: DataFrame) -> DataFrame:
 
 
 def user_activity_profile(staged: DataFrame, raw_users: DataFrame) -> DataFrame:
+    """Per user: first and last seen, volume, active days, sessions, most frequent type, known to users."""
     per_user = staged.groupBy("user_id").agg(
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
@@ -197,7 +203,10 @@ def session_funnel(staged: DataFrame) -> DataFrame:
     pass per session, then a count per start date.
     """
     s = staged.where(F.col("session_id").isNotNull())
-    firsts = [F.min(F.when(F.col("event_type") == step, F.col("received_at"))).alias(f"_t{i}") for i, step in enumerate(FUNNEL_STEPS)]
+    firsts = [
+        F.min(F.when(F.col("event_type") == step, F.col("received_at"))).alias(f"_t{i}")
+        for i, step in enumerate(FUNNEL_STEPS)
+    ]
     per_session = s.groupBy("session_id").agg(F.min("event_date").alias("session_date"), *firsts)
     reached, cond = [], None
     for i in range(len(FUNNEL_STEPS)):
@@ -205,14 +214,13 @@ def session_funnel(staged: DataFrame) -> DataFrame:
         cond = step if cond is None else cond & step
         reached.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"reached_{FUNNEL_STEPS[i]}"))
     agg = per_session.groupBy("session_date").agg(F.count(F.lit(1)).alias("sessions"), *reached)
-    return agg.withColumn(
-        "view_to_purchase",
-        F.try_divide(F.col(f"reached_{FUNNEL_STEPS[-1]}").cast("double"), F.col(f"reached_{FUNNEL_STEPS[0]}").cast("double")),
-    )
+    last, first = F.col(f"reached_{FUNNEL_STEPS[-1]}"), F.col(f"reached_{FUNNEL_STEPS[0]}")
+    return agg.withColumn("view_to_purchase", F.try_divide(last.cast("double"), first.cast("double")))
 
 
 # -- raw-level event reports ---------------------------------------------------------------
 def late_arrivals(raw_events: DataFrame) -> DataFrame:
+    """Per event date: valid raw rows, rows loaded a day or more later, more than a week later, load days, last load."""
     rows = valid_events(raw_events).select(
         F.to_date("received_at").alias("event_date"),
         F.to_date("_ingested_at").alias("load_date"),
@@ -228,6 +236,7 @@ def late_arrivals(raw_events: DataFrame) -> DataFrame:
 
 
 def ingest_lag_report(raw_events: DataFrame) -> DataFrame:
+    """Per event date: delay from event time to load in seconds, with exact median and p95."""
     lag = (
         (F.unix_micros(F.col("_ingested_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp")))
         / F.lit(1_000_000.0)

@@ -38,6 +38,7 @@ def list_new_files(listing: DataFrame, prefix: str, since_hours: float, as_of: d
 
 
 def landing_file_summary(listing: DataFrame) -> DataFrame:
+    """Per (table, upload day): data files, other objects, empty files, bytes and data-file sizes."""
     data = is_data_file("file_path")
     size = F.col("size_bytes")
     return listing.groupBy("table_name", F.to_date("last_modified").alias("upload_date")).agg(
@@ -137,6 +138,7 @@ def error_kind(message) -> F.Column:
 
 
 def load_error_summary(history: DataFrame) -> DataFrame:
+    """Failed loads per (table, error kind) with file counts, first and last failure, and later successes."""
     loaded = history.where(F.col("status") == LOADED).select("file_name").distinct().withColumn("_ok", F.lit(True))
     failed = history.where(F.col("status") == LOAD_FAILED).join(loaded, "file_name", "left")
     return failed.groupBy("table_name", error_kind("first_error_message").alias("error_kind")).agg(
@@ -219,6 +221,7 @@ def constraint_violations(table: str, df: DataFrame) -> DataFrame:
 
 
 def validate_raw_rows(raw_tables: dict[str, DataFrame]) -> DataFrame:
+    """Every broken constraint of the three raw tables, per (table, key, column, rule)."""
     return reduce(DataFrame.unionByName, [constraint_violations(t, df) for t, df in raw_tables.items()])
 
 

@@ -23,12 +23,14 @@ TREND_ORIGIN = dt.date(2023, 1, 1)
 
 
 def revenue_by_tier(stg: DataFrame) -> DataFrame:
+    """Completed revenue and count per (txn_date, currency, amount_tier)."""
     return completed(stg).groupBy("txn_date", "currency", "amount_tier").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(28,4)").alias("revenue")
     )
 
 
 def monthly_revenue(stg: DataFrame) -> DataFrame:
+    """Completed revenue per (month, currency) with customers, running total and growth over the previous month with sales."""
     monthly = completed(stg).groupBy(month_start("txn_date").alias("month"), "currency").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.count_distinct("user_id").alias("unique_customers"),
@@ -45,6 +47,7 @@ def monthly_revenue(stg: DataFrame) -> DataFrame:
 
 
 def status_breakdown(stg: DataFrame) -> DataFrame:
+    """Staged transactions per (currency, normalised status), with amounts and how many count as completed."""
     return stg.groupBy("currency", "status").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").cast("decimal(28,4)").alias("amount"),
@@ -53,6 +56,7 @@ def status_breakdown(stg: DataFrame) -> DataFrame:
 
 
 def refund_summary(stg: DataFrame) -> DataFrame:
+    """Per (month, currency): refunded count and amount against completed sales, and the refund rate."""
     refunded = F.col("status") == REFUNDED_STATUS
     agg = stg.groupBy(month_start("txn_date").alias("month"), "currency").agg(
         F.count_if(refunded).alias("refunded_txns"),
@@ -67,6 +71,7 @@ def refund_summary(stg: DataFrame) -> DataFrame:
 
 
 def weekly_revenue_growth(stg: DataFrame) -> DataFrame:
+    """Completed revenue per (Monday week, currency) and growth against the calendar week before."""
     weekly = completed(stg).groupBy(week_start("txn_date").alias("week"), "currency").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast("decimal(28,4)").alias("gross_revenue")
     )
@@ -94,6 +99,7 @@ def daily_revenue_anomalies(fact: DataFrame) -> DataFrame:
 
 
 def arpu_daily(staged_evts: DataFrame, stg: DataFrame) -> DataFrame:
+    """Per (day, currency): active users, paying users, revenue per active user and paying conversion."""
     active = staged_evts.groupBy(F.col("event_date").alias("day")).agg(F.count_distinct("user_id").alias("active_users"))
     paying = completed(stg).groupBy(F.col("txn_date").alias("day"), "currency").agg(
         F.count_distinct("user_id").alias("paying_users"),

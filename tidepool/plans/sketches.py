@@ -19,18 +19,21 @@ HEAVY_HITTER_CAPACITY = 2000
 
 
 def approx_daily_active_users(staged: DataFrame) -> DataFrame:
+    """Events and HLL-estimated distinct users per event date."""
     return staged.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"), approx_distinct("user_id").cast("bigint").alias("approx_active_users")
     )
 
 
 def approx_unique_customers_daily(stg: DataFrame) -> DataFrame:
+    """Completed count and HLL-estimated distinct customers per (txn_date, currency)."""
     return completed(stg).groupBy("txn_date", "currency").agg(
         F.count(F.lit(1)).alias("txn_count"), approx_distinct("user_id").cast("bigint").alias("approx_customers")
     )
 
 
 def approx_order_value_quantiles(stg: DataFrame) -> DataFrame:
+    """Completed count and approximate median / p95 order value per (txn_date, currency)."""
     agg = completed(stg).groupBy("txn_date", "currency").agg(
         F.count(F.lit(1)).alias("txn_count"),
         approx_quantiles(F.col("amount").cast("double"), [0.5, 0.95]).alias("_q"),
