@@ -5,7 +5,7 @@ fails half way with the old files gone.  So a stored table is a set of
 immutable *segments* plus a log:
 
 ``{root}/{namespace}/{table}/seg={id}/[{part}={value}/]part-*.parquet``
-``{root}/{namespace}/{table}/_log/v={version}/part-*.json``
+``{root}/{namespace}/{table}/_log/v={version}.{id}/part-*.json``
 
 Each log version lists every folder that makes up the table at that version
 (one per partition value for partitioned tables).  A writer adds a new segment,
@@ -44,7 +44,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("marks", T.StringType()),
     ]
 )
-_VERSION_DIR = re.compile(r"/_log/v=(\d+)/")
+_VERSION_DIR = re.compile(r"/_log/(v=(\d+)\.[0-9a-f]+)/")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -94,15 +94,11 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        versions = [int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))]
-        if not versions:
+        found = sorted({(int(m.group(2)), m.group(1)) for f in files if (m := _VERSION_DIR.search(f))})
+        if not found:
             return None
-        latest = max(versions)
-        rows = (
-            self.spark.read.schema(_LOG_SCHEMA)
-            .json(f"{log}/v={latest:012d}")
-            .collect()
-        )
+        latest, folder = found[-1]
+        rows = self.spark.read.schema(_LOG_SCHEMA).json(f"{log}/{folder}").collect()
         meta = rows[0]
         live = [r for r in rows if r.folder is not None]
         return TableVersion(
@@ -203,11 +199,12 @@ class TableStore:
             (version, f, v, partition_by, schema_json, now, operation, marks_json)
             for f, v in zip(folders, values)
         ] or [(version, None, None, partition_by, schema_json, now, operation, marks_json)]
+        # A unique folder per commit: nothing an earlier run left behind is touched.
         (
             self.spark.createDataFrame(rows, _LOG_SCHEMA)
             .coalesce(1)
-            .write.mode("overwrite")
-            .json(f"{self._log_path(namespace, table)}/v={version:012d}")
+            .write.mode("errorifexists")
+            .json(f"{self._log_path(namespace, table)}/v={version:012d}.{uuid.uuid4().hex[:8]}")
         )
         live = [(f, v) for f, v in zip(folders, values)]
         self._versions[(namespace, table)] = committed = TableVersion(
