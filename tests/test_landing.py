@@ -104,3 +104,16 @@ def test_missing_currency_column_gets_default_in_shared_read(spark, tmp_path, la
     load_files(spark, store, "transactions", str(root), clean)
     raw = {r.txn_id: r.currency for r in store.read(RAW, "transactions").collect()}
     assert raw == {"a1": "USD", "a2": "EUR", "e1": "USD"}
+
+
+def test_replayed_stream_batch_lands_once(spark, tmp_path, landing):
+    from tidepool.sources.landing import load_batch, read_landing
+
+    root, names = landing
+    store = TableStore(spark, str(tmp_path / "wh"), new=True)
+    clean = [str(root / n) for n in ("transactions/a.parquet", "transactions/e.parquet")]
+    batch = read_landing(spark, "transactions", clean)
+    for _ in range(2):  # the same micro-batch delivered twice, as after a restart
+        load_batch(spark, store, "transactions", str(root), batch, T0, "stream-transactions-000000007")
+    assert sorted(r.txn_id for r in store.read(RAW, "transactions").collect()) == ["a1", "a2", "e1"]
+    assert store.read(AUDIT, LOAD_HISTORY).count() == 2
