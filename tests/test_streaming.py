@@ -23,3 +23,20 @@ def test_event_staging_stream_equals_batch(spark, data_root, tmp_path):
     got = store.read(STAGING, "stg_events").drop("_transformed_at")
     want = models.staged_events(spark, str(tables)).drop("_transformed_at").select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_folding_deltas_keeps_the_counts(spark, tmp_path):
+    import datetime as dt
+
+    from tidepool.streaming.events import DELTAS, STATE, fold_hourly_deltas, hourly_event_counts
+
+    store = TableStore(spark, str(tmp_path / "wh"), new=True)
+    schema = "event_date date, event_hour bigint, event_type string, events bigint"
+    day = dt.date(2025, 1, 1)
+    for b, rows in enumerate([[(day, 1, "click", 2)], [(day, 1, "click", 1), (day, 2, None, 4)], [(day, 2, None, 1)]]):
+        store.append(STATE, DELTAS, spark.createDataFrame(rows, schema), segment=f"batch-{b:09d}")
+    before = sorted(tuple(r) for r in hourly_event_counts(store).collect())
+    fold_hourly_deltas(store, 1)
+    assert len(store.current(STATE, DELTAS).folders) == 2
+    store.append(STATE, DELTAS, spark.createDataFrame([(day, 2, None, 1)], schema), segment="batch-000000002")
+    assert sorted(tuple(r) for r in hourly_event_counts(store).collect()) == before

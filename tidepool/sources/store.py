@@ -331,6 +331,29 @@ class TableStore:
             return None
         return self.overwrite(namespace, table, self.read(namespace, table, current), current.partition_column, sort_by)
 
+    def rewrite_folders(
+        self, namespace: str, table: str, folders: list[str], transform, segment: str
+    ) -> TableVersion | None:
+        """Replace some of the current folders by ``transform`` of their rows, in one new segment.
+
+        Used to fold many small appended segments into one; the other folders of
+        the version are kept as they are, and the old files stay on disk.
+        """
+        current = self.current(namespace, table)
+        wanted = [f for f in current.folders if f in set(folders)] if current else []
+        if not wanted:
+            return None
+        rows = transform(self._read_folders(namespace, table, current, wanted))
+        new_folders, new_values = self._write_segment(
+            namespace, table, rows, current.partition_column, f"{segment}.{uuid.uuid4().hex[:8]}"
+        )
+        kept = [(f, v) for f, v in zip(current.folders, current.partition_values) if f not in set(wanted)]
+        return self._commit(
+            namespace, table, current.schema, current.partition_column,
+            [f for f, _ in kept] + new_folders, [v for _, v in kept] + new_values,
+            "rewrite_folders", current, current.marks,
+        )
+
     # -- statistics ----------------------------------------------------------------
     def stored_bytes(self, namespace: str, table: str) -> int:
         v = self.current(namespace, table)

@@ -10,11 +10,15 @@ events always count, so the state grows with the number of distinct ids
 (use the RocksDB state store provider at scale).
 
 Per-batch count deltas are written under the batch id, so a replayed batch
-overwrites its own delta; the counts are the sum of all deltas.
+replaces its own delta; the counts are the sum of all deltas.  Every
+``fold_every`` batches the deltas of committed batches are folded into one
+segment, so readers never face one folder per batch.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,14 +53,42 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+_BATCH_SEGMENT = re.compile(r"/seg=(batch-(\d+)|folded-(\d+))\.")
+
+
+def fold_hourly_deltas(store: TableStore, through_batch: int) -> None:
+    """Merge the delta segments of batches up to ``through_batch`` into one summed segment.
+
+    Only batches the stream has already committed may be folded: a replay can
+    only re-deliver the batch in flight, whose segment is left alone.
+    """
+    current = store.current(STATE, DELTAS)
+    if current is None:
+        return
+    folders = []
+    for f in current.folders:
+        m = _BATCH_SEGMENT.search(f + "/")
+        if m and int(m.group(2) or m.group(3)) <= through_batch:
+            folders.append(f)
+    if len(folders) < 2:
+        return
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*GROUP).agg(F.sum("events").cast("bigint").alias("events"))
+
+    store.rewrite_folders(STATE, DELTAS, folders, total, f"folded-{through_batch:09d}")
+
+
 def start_hourly_event_counts(
     spark: SparkSession, store: TableStore, landing_root: str, checkpoint: str, prefix: str = "",
-    max_files_per_trigger: int = 1000, available_now: bool = True,
+    max_files_per_trigger: int = 1000, available_now: bool = True, fold_every: int = 20,
 ) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first.at") == F.col("latest"))
         delta = new.groupBy(*[F.col(f"first.{c}").alias(c) for c in GROUP]).agg(F.count(F.lit(1)).alias("events"))
         store.append(STATE, DELTAS, delta, segment=f"batch-{batch_id:09d}")
+        if fold_every and batch_id and batch_id % fold_every == 0:
+            fold_hourly_deltas(store, batch_id - 1)  # every earlier batch is committed
 
     stream = first_arrivals(landing_stream(spark, "events", landing_root, prefix, max_files_per_trigger))
     writer = stream.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
