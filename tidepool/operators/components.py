@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     id with itself keep that id in the result.
     """
     checkpoint_dir(links.sparkSession)
-    ends = links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-    alone = ends.filter("low = high").select(F.col("low").alias("id")).distinct()
-    current = ends.filter("low < high").distinct().checkpoint()
+    ends = links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")).distinct().checkpoint()
+    alone = ends.filter("low = high").select(F.col("low").alias("id"))
+    current = ends.filter("low < high")
     state = None
     while True:
         both = current.select(F.col("high").alias("id"), F.col("low").alias("near")).unionByName(
