@@ -32,6 +32,7 @@ from tidepool.operators.components import connected_components
 
 FREQUENT = 20
 MOST_FREQUENT = 500_000
+KEY_SHIFT = np.uint64(24)
 BLOCK = 400
 
 
@@ -60,21 +61,23 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def frequent_ngrams(texts: DataFrame, alike: Alike) -> np.ndarray:
-    """Sorted hashes of the n-grams that stand early in more than ``FREQUENT`` documents.
+    """Sorted keys of the n-grams that stand early in more than ``FREQUENT`` documents.
 
-    All documents count.  The list is cut at the most frequent ``MOST_FREQUENT``, which
-    bounds what each task holds; it decides the order only, so any list gives right results.
+    All documents count.  A key is the first 40 bits of the hash, which keeps the counted
+    rows short.  The list is cut at the most frequent ``MOST_FREQUENT``, which bounds what
+    each task holds; it decides the order only, so any list gives right results.
     """
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bodies,) in columns_of(batches, "text"):
             found = [(grams := alike.ngrams(text))[: 2 * alike.prefix(len(grams))] for text in bodies]
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
+            values, counts = np.unique(np.concatenate(found) >> KEY_SHIFT, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
     counted = texts.select("text").mapInArrow(early, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counted.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT)
-    return np.sort(top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+    keys = np.sort(top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+    return np.append(keys, np.uint64(1 << 63))
 
 
 def prefixes(texts: DataFrame, alike: Alike, frequent: np.ndarray) -> DataFrame:
@@ -87,7 +90,8 @@ def prefixes(texts: DataFrame, alike: Alike, frequent: np.ndarray) -> DataFrame:
             for doc_id, text in zip(doc_ids, bodies):
                 grams = alike.ngrams(text)
                 needed = alike.prefix(len(grams))
-                is_frequent = np.isin(grams, shared.value, assume_unique=True)
+                keys = grams >> KEY_SHIFT
+                is_frequent = shared.value[np.searchsorted(shared.value, keys)] == keys
                 rare = grams[~is_frequent][:needed]
                 more = grams[is_frequent][: needed - len(rare)]
                 rows.append((
@@ -108,25 +112,30 @@ def prefixes(texts: DataFrame, alike: Alike, frequent: np.ndarray) -> DataFrame:
 def rare_pairs(sets: DataFrame, alike: Alike) -> DataFrame:
     """Pairs (a, b) that share enough rare n-grams of their prefixes to be alike.
 
-    The prefix that ends first lies within the reach of the other one, so every n-gram of it
-    that the pair has in common was counted; the rest of its set bounds what else they share.
-    Hashes are compared as unsigned numbers, hence the shift by the smallest long.
+    Of two prefixes, all that the pair shares of the one that ends first was counted, so
+    only the rest of that set can add to it.  A prefix with frequent n-grams never ends
+    before one without; such sets have a negative ``size`` here, and two of them are left
+    to ``frequent_links``.
     """
-    full = F.size("frequent") == 0
-    end = F.when(full, F.element_at("rare", -1).bitwiseXOR(F.lit(-(1 << 63))))
-    index = sets.select("doc_id", "size", end.alias("end"), F.size("rare").alias("looked_at"), F.explode("rare").alias("gram"))
+    signed = F.when(F.size("frequent") > 0, -F.col("size")).otherwise(F.col("size"))
+    index = sets.select("doc_id", signed.cast("int").alias("size"), F.explode("rare").alias("gram"))
     a, b = index.alias("a"), index.alias("b")
-    near_size = (F.col("a.size") * 100 >= F.col("b.size") * alike.percent) & (F.col("b.size") * 100 >= F.col("a.size") * alike.percent)
-    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id")) & near_size).filter(
-        "a.end IS NOT NULL OR b.end IS NOT NULL"
+    size_a, size_b = F.abs("a.size"), F.abs("b.size")
+    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id"))).filter(
+        (size_a * 100 >= size_b * alike.percent) & (size_b * 100 >= size_a * alike.percent)
+        & ((F.col("a.size") > 0) | (F.col("b.size") > 0))
     )
-    a_first = F.col("b.end").isNull() | (F.col("a.end") <= F.col("b.end"))
-    unseen = F.when(a_first, F.col("a.size") - F.col("a.looked_at")).otherwise(F.col("b.size") - F.col("b.looked_at"))
-    pairs = met.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).agg(
-        F.count("*").alias("common"), F.first(unseen).alias("unseen"), F.first(F.col("a.size") + F.col("b.size")).alias("sizes")
+
+    def unseen(size):
+        return F.when(size > 0, F.ceil(size * alike.percent / 100) - 1)
+
+    least_common = F.ceil((size_a + size_b) * alike.percent / (100 + alike.percent))
+    lacking = least_common - F.greatest(unseen(F.col("a.size")), unseen(F.col("b.size")))
+    return (
+        met.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        .agg(F.count("*").alias("common"), F.first(lacking.cast("int")).alias("lacking"))
+        .filter("common >= lacking").select("a", "b")
     )
-    most = F.col("common") + F.col("unseen")
-    return pairs.filter(most * 100 >= (F.col("sizes") - most) * alike.percent).select("a", "b")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, alike: Alike) -> DataFrame:
