@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.text import columns_of, stored, window_hashes, word_hashes
 from tidepool.operators.components import connected_components
 
-FREQUENT = 20
+FREQUENT = 10
 MOST_FREQUENT = 500_000
 KEY_SHIFT = np.uint64(24)
 BLOCK = 400
@@ -70,7 +70,7 @@ def frequent_ngrams(texts: DataFrame, alike: Alike) -> np.ndarray:
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bodies,) in columns_of(batches, "text"):
-            found = [(grams := alike.ngrams(text))[: 2 * alike.prefix(len(grams))] for text in bodies]
+            found = [(grams := alike.ngrams(text))[: 3 * alike.prefix(len(grams)) // 2] for text in bodies]
             values, counts = np.unique(np.concatenate(found) >> KEY_SHIFT, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
@@ -152,9 +152,10 @@ def verified(pairs: DataFrame, texts: DataFrame, alike: Alike) -> DataFrame:
             a, b = zip(*kept) if kept else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    # Joined under its own column names, so that all joins with the texts share one shuffle of them.
+    half = pairs.join(texts, pairs.a == texts.doc_id).select("a", "b", F.col("text").alias("left"))
+    both = half.join(texts, half.b == texts.doc_id).select("a", "b", "left", F.col("text").alias("right"))
+    return both.mapInArrow(compare, "a long, b long")
 
 
 def links_in_block(ids: np.ndarray, sets: list[np.ndarray], alike: Alike) -> list[tuple[int, int]]:
