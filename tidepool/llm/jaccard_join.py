@@ -60,24 +60,43 @@ class Alike:
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def frequent_ngrams(texts: DataFrame, alike: Alike) -> np.ndarray:
-    """Sorted keys of the n-grams that stand early in more than ``FREQUENT`` documents.
+def listed(grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which of ``grams`` have their key in ``frequent``, sorted keys that end with a larger one than any."""
+    keys = grams >> KEY_SHIFT
+    return frequent[np.searchsorted(frequent, keys)] == keys
 
-    All documents count.  A key is the first 40 bits of the hash, which keeps the counted
-    rows short.  The list is cut at the most frequent ``MOST_FREQUENT``, which bounds what
-    each task holds; it decides the order only, so any list gives right results.
-    """
 
-    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (bodies,) in columns_of(batches, "text"):
-            found = [(grams := alike.ngrams(text))[: 3 * alike.prefix(len(grams)) // 2] for text in bodies]
-            values, counts = np.unique(np.concatenate(found) >> KEY_SHIFT, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
+def frequent_ngrams(texts: DataFrame, alike: Alike) -> np.ndarray:
+    """Sorted keys of the n-grams that matter to prefixes and stand in more than ``FREQUENT`` documents.
 
-    counted = texts.select("text").mapInArrow(early, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counted.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT)
-    keys = np.sort(top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
-    return np.append(keys, np.uint64(1 << 63))
+    All documents count: first with the start of their sets, then, where frequent n-grams
+    leave too few others there, with their whole sets.  A key is the first 40 bits of the
+    hash, which keeps the counted rows short.  Each list is cut at the most frequent
+    ``MOST_FREQUENT``, which bounds what each task holds; it decides the order only, so any
+    list gives right results.
+    """
+    frequent = np.array([1 << 63], np.uint64)
+    for whole in (False, True):
+        known = texts.sparkSession.sparkContext.broadcast(frequent)
+
+        def count(batches: Iterator[pa.RecordBatch], whole=whole, known=known) -> Iterator[pa.RecordBatch]:
+            for (bodies,) in columns_of(batches, "text"):
+                found = [np.empty(0, np.uint64)]
+                for grams in map(alike.ngrams, bodies):
+                    needed = alike.prefix(len(grams))
+                    start = grams[: 3 * needed // 2]
+                    if not whole:
+                        found.append(start)
+                    elif len(start) - listed(start, known.value).sum() < needed:
+                        found.append(grams[~listed(grams, known.value)])
+                values, counts = np.unique(np.concatenate(found) >> KEY_SHIFT, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+        counted = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+        top = counted.filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT)
+        keys = top.select("gram").toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+        frequent = np.union1d(frequent, keys)
+    return frequent
 
 
 def prefixes(texts: DataFrame, alike: Alike, frequent: np.ndarray) -> DataFrame:
@@ -90,8 +109,7 @@ def prefixes(texts: DataFrame, alike: Alike, frequent: np.ndarray) -> DataFrame:
             for doc_id, text in zip(doc_ids, bodies):
                 grams = alike.ngrams(text)
                 needed = alike.prefix(len(grams))
-                keys = grams >> KEY_SHIFT
-                is_frequent = shared.value[np.searchsorted(shared.value, keys)] == keys
+                is_frequent = listed(grams, shared.value)
                 rare = grams[~is_frequent][:needed]
                 more = grams[is_frequent][: needed - len(rare)]
                 rows.append((
