@@ -33,7 +33,7 @@ def with_signature(docs: DataFrame, text: str, name: str) -> DataFrame:
     runs = F.greatest(F.size("_words") - (SHINGLE - 1), F.least(F.size("_words"), F.lit(1)))
     hashes = F.transform(
         F.slice("_words", F.lit(1), runs),
-        lambda _, i: F.shiftrightunsigned(F.xxhash64(F.slice("_words", i + 1, F.lit(SHINGLE))), 1),
+        lambda _, i: F.shiftrightunsigned(F.xxhash64(*(F.get("_words", i + k) for k in range(SHINGLE))), 1),
     )
     smallest = F.filter(
         "_hashes", lambda h, i: (i == 0) | (_bin(h) != _bin(F.get("_hashes", F.greatest(i - 1, F.lit(0)))))
@@ -46,17 +46,20 @@ def with_signature(docs: DataFrame, text: str, name: str) -> DataFrame:
         )
         return F.array_min(offers).bitwiseAND(255)
 
+    bins = F.when(F.size("_smallest") > 0, F.sequence(F.lit(0), F.lit(BINS - 1))).otherwise(F.array().cast("array<int>"))
+    # The outer transform binds the map once; named inside the inner one, it would be built for each bin.
     signature = F.transform(
-        F.when(F.size("_smallest") > 0, F.sequence(F.lit(0), F.lit(BINS - 1))).otherwise(F.array().cast("array<int>")),
-        lambda b: (F.coalesce(F.try_element_at("_filled", b), borrowed(b)) - 128).cast("tinyint"),
-    )
+        F.array(filled),
+        lambda low_bytes: F.transform(
+            bins, lambda b: (F.coalesce(F.try_element_at(low_bytes, b), borrowed(b)) - 128).cast("tinyint")
+        ),
+    )[0]
     return (
         docs.withColumn("_words", words)
         .withColumn("_hashes", F.sort_array(hashes))
         .withColumn("_smallest", smallest)
-        .withColumn("_filled", filled)
         .withColumn(name, signature)
-        .drop("_words", "_hashes", "_smallest", "_filled")
+        .drop("_words", "_hashes", "_smallest")
     )
 
 
