@@ -163,3 +163,18 @@ def test_month_layout_round_trip(spark, tmp_path):
     store.overwrite(STAGING, "stg_transactions", with_txn_month(stg), partition_by=TXN_MONTH)
     assert store.current(STAGING, "stg_transactions").partition_values == ("2024-03-01",)
     assert sorted(read_stg_transactions(store).columns) == sorted(stg.columns)
+
+
+def test_revenue_forecast_uses_days_older_than_a_quarter(spark):
+    """Made-up sales: the same last 100 days after a dear or a cheap year give different forecasts."""
+    from tidepool.plans.revenue import revenue_forecast
+
+    def forecast(early: float) -> list[float]:
+        start = dt.date(2024, 1, 1)
+        rows = [("USD", start + dt.timedelta(d), early if d < 300 else 100.0) for d in range(400)]
+        fact = spark.createDataFrame(rows, "currency string, txn_date date, gross_revenue double")
+        return [r["forecast_revenue"] for r in revenue_forecast(fact).orderBy("forecast_date").collect()]
+
+    steady, fallen = forecast(100.0), forecast(5000.0)
+    assert len(steady) == 28 and all(abs(v - 100) < 1e-6 for v in steady)
+    assert abs(fallen[0] - steady[0]) > 1

@@ -18,7 +18,12 @@ JSON_CASES = [
     ('"text"', True),
     ("12.5", True),
     ("null", True),
+    ('{"a":1,"a":2}', True),
     ('{"a":1} x', False),
+    ('{"a":1} {"b":2}', False),
+    ("[1] [2]", False),
+    ('{"page":"/x"} junk}', False),
+    ('1,"x"', False),
     ('{"a":1', False),
     ("", False),
     ("nope", False),

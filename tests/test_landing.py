@@ -117,3 +117,20 @@ def test_replayed_stream_batch_lands_once(spark, tmp_path, landing):
         load_batch(spark, store, "transactions", str(root), batch, T0, "stream-transactions-000000007")
     assert sorted(r.txn_id for r in store.read(RAW, "transactions").collect()) == ["a1", "a2", "e1"]
     assert store.read(AUDIT, LOAD_HISTORY).count() == 2
+
+
+def test_odd_names_drifted_amounts_and_empty_files_load_once(spark, tmp_path):
+    root = tmp_path / "landing"
+    amount = pa.array([Decimal("1.0000")], pa.decimal128(18, 4))
+    for name in ("part 1", "a+b", "50%"):
+        _write(root, f"transactions/{name}.parquet", {"txn_id": [name], "amount": amount, "currency": ["USD"]})
+    _write(root, "transactions/drifted.parquet", {"txn_id": ["drifted"], "amount": [2.5], "currency": ["USD"]})
+    _write(root, "transactions/no rows.parquet", {"txn_id": pa.array([], pa.string()), "amount": amount[:0]})
+    (root / "transactions/no bytes.parquet").write_bytes(b"")
+    store = TableStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        load_folder(spark, store, "transactions", str(root), "transactions/")
+        ids = sorted(r["txn_id"] for r in store.read(RAW, "transactions").select("txn_id").collect())
+        assert ids == ["50%", "a+b", "drifted", "part 1"]
+        log = [r["file_name"].split("/")[-1] for r in store.read(AUDIT, LOAD_HISTORY).filter("status = 'LOADED'").collect()]
+        assert sorted(log) == sorted(set(log)) and {"part 1.parquet", "a+b.parquet", "50%.parquet", "no rows.parquet"} <= set(log)

@@ -1,10 +1,10 @@
 """Schema-on-read access to the JSON text columns (event properties, metadata).
 
-Text is parsed once into a VARIANT with ``try_parse_json``.  Spark's parser
-accepts a complete value followed by trailing text (``{"a":1} x``), so a text
-only counts as JSON when its last non-blank character also closes the value it
-opens.  Keys are matched case-sensitively; a missing key and a JSON null both
-read as SQL NULL.
+Text is parsed once into a VARIANT with ``try_parse_json``.  Spark's parser accepts a
+complete value followed by trailing text (``{"a":1} x``), so the text is parsed as the
+first item of a list whose second item is the text's own digest: only where that digest
+is found in second place was the text exactly one value.  Keys are matched
+case-sensitively; a missing key and a JSON null both read as SQL NULL.
 """
 
 from __future__ import annotations
@@ -12,30 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCALAR_TEXT = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-_JSON_BLANKS = " \t\n\r"
-
-
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _json_shape_ok(text: Column) -> Column:
-    """The last non-blank character closes the value the first one opens."""
-    t = F.btrim(text, F.lit(_JSON_BLANKS))
-    first, last = F.substring(t, 1, 1), F.right(t, F.lit(1))
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', last == '"')
-        .otherwise(t.rlike(_SCALAR_TEXT))
-    )
+def _in_list(text: Column) -> tuple[Column, Column]:
+    """The VARIANT list of the text and its digest, and whether the text was one JSON value."""
+    digest = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return pair, F.coalesce(F.try_variant_get(pair, "$[1]", "string") == digest, F.lit(False))
 
 
 def is_json_text(c: Column | str) -> Column:
     """True when the text is exactly one JSON value; NULL text gives NULL."""
     text = _as_column(c)
-    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull() & _json_shape_ok(text))
+    return F.when(text.isNotNull(), _in_list(text)[1])
 
 
 def json_value(c: Column | str) -> Column:
@@ -44,8 +35,8 @@ def json_value(c: Column | str) -> Column:
     Bind the result to a column (``withColumn``) before extracting several
     fields, so the text is parsed once per row.
     """
-    text = _as_column(c)
-    return F.when(_json_shape_ok(text), F.try_parse_json(text))
+    pair, is_value = _in_list(_as_column(c))
+    return F.when(is_value, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_kind(v: Column, path: str | None = None) -> Column:

@@ -227,9 +227,6 @@ def validate_raw_rows(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 # -- jobs over a folder of tables ------------------------------------------------------------
 LISTING_TABLE, HISTORY_TABLE = "landing_files", "load_history"
-# Parameters the scheduled monitoring views use by default.
-REPORT_AS_OF = dt.datetime(2025, 3, 15)
-REPORT_WINDOW_HOURS = 720
 
 
 def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -238,8 +235,8 @@ def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def run_list_new_files(
-    spark: SparkSession, tables_dir: str, prefix: str = "raw/events/", since_hours: float = REPORT_WINDOW_HOURS,
-    as_of: dt.datetime | None = REPORT_AS_OF,
+    spark: SparkSession, tables_dir: str, prefix: str = "raw/events/", since_hours: float = 1,
+    as_of: dt.datetime | None = None,
 ) -> DataFrame:
     configure(spark)
     listing = read_table(spark, tables_dir, LISTING_TABLE)
@@ -252,8 +249,8 @@ def run_landing_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_load_history_report(
-    spark: SparkSession, tables_dir: str, table: str = "events", hours: float = REPORT_WINDOW_HOURS,
-    as_of: dt.datetime | None = REPORT_AS_OF,
+    spark: SparkSession, tables_dir: str, table: str = "events", hours: float = 1,
+    as_of: dt.datetime | None = None,
 ) -> DataFrame:
     configure(spark)
     history = read_table(spark, tables_dir, HISTORY_TABLE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import lower_trim, month_start, week_start
@@ -195,41 +195,44 @@ def revenue_trend_fit(fact: DataFrame) -> DataFrame:
 
 
 FORECAST_HORIZON_DAYS = 28
-FORECAST_HISTORY_DAYS = 84
+FORECAST_HALF_LIFE_DAYS = 28
 FORECAST_Z = 1.96
 
 
 def revenue_forecast(
-    fact: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, history_days: int = FORECAST_HISTORY_DAYS
+    fact: DataFrame, horizon: int = FORECAST_HORIZON_DAYS, half_life: float = FORECAST_HALF_LIFE_DAYS
 ) -> DataFrame:
     """Daily gross revenue for the next ``horizon`` days per currency.
 
-    Model: over the last ``history_days`` calendar days up to the currency's
-    latest sales day (days without sales count as zero), a least-squares trend
-    plus an additive day-of-week effect (mean residual per weekday).  The band
-    is the forecast +/- 1.96 residual standard deviations, floored at zero.
-    Every step is an aggregate or join over at most ``history_days`` rows per
-    currency, so the work stays small however many transactions feed the fact.
+    Model: over all calendar days from the currency's first to its latest sales
+    day (days without sales count as zero), a least-squares trend plus an additive
+    day-of-week effect (mean residual per weekday).  A day weighs half as much as one
+    ``half_life`` days later, so recent sales count most and none is left out.  The
+    band is the forecast +/- 1.96 residual standard deviations, floored at zero.
+    Every step is an aggregate or join over one row per currency and day.
     """
     daily = fact.select("currency", "txn_date", F.col("gross_revenue").cast("double").alias("y"))
-    last = daily.groupBy("currency").agg(F.max("txn_date").alias("last_date"))
-    spine = last.select(
-        "currency", "last_date",
-        F.explode(F.sequence(F.date_sub("last_date", history_days - 1), F.col("last_date"))).alias("day"),
-    )
+    last = daily.groupBy("currency").agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
+    spine = last.select("currency", "last_date", F.explode(F.sequence("first_date", "last_date")).alias("day"))
     hist = spine.join(daily, (spine["currency"] == daily["currency"]) & (spine["day"] == daily["txn_date"]), "left").select(
         spine["currency"], "last_date", "day", F.coalesce("y", F.lit(0.0)).alias("y"),
         F.datediff("day", "last_date").cast("double").alias("t"), F.dayofweek("day").alias("dow"),
-    )
-    fit = hist.groupBy("currency").agg(
-        F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept")
+    ).withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life))
+
+    def mean(value) -> Column:
+        return F.sum(F.col("w") * value) / F.sum("w")
+
+    t, y = F.col("t"), F.col("y")
+    slope = F.try_divide(mean(t * y) - mean(t) * mean(y), mean(t * t) - mean(t) * mean(t))
+    fit = hist.groupBy("currency").agg(slope.alias("slope"), mean(t).alias("_t"), mean(y).alias("_y")).select(
+        "currency", "slope", (F.col("_y") - F.coalesce("slope", F.lit(0.0)) * F.col("_t")).alias("intercept")
     )
     resid = hist.join(fit, "currency").withColumn(
         "r", F.col("y") - (F.col("intercept") + F.coalesce("slope", F.lit(0.0)) * F.col("t"))
     )
-    season = resid.groupBy("currency", "dow").agg(F.avg("r").alias("season"))
+    season = resid.groupBy("currency", "dow").agg(mean(F.col("r")).alias("season"))
     spread = resid.join(season, ["currency", "dow"]).groupBy("currency").agg(
-        F.stddev_pop(F.col("r") - F.col("season")).alias("sigma")
+        F.sqrt(mean(F.pow(F.col("r") - F.col("season"), 2))).alias("sigma")
     )
     future = last.select(
         "currency", "last_date",

@@ -23,6 +23,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "true")
+    # JSON with a repeated key is valid; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Coalescing keeps at least this much per task, so small jobs still use every
     # core while large shuffles stay bounded by the advisory partition size.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")

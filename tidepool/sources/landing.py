@@ -24,6 +24,7 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,21 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _relative(file_uri: str, landing_root: str) -> Column:
-    """Landing path of a file relative to the landing root, from the column holding its full URI."""
+def _decoded(file_uri: str) -> Column:
+    """The plain path in a column of file URIs, which Spark percent-encodes; a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col(file_uri), F.lit("+"), F.lit("%2B")))
+
+
+def _relative(path: Column, landing_root: str) -> Column:
+    """Landing path of a file relative to the landing root, from its full plain path."""
     root = "/" + landing_root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.expr(f"substring(`{file_uri}`, instr(`{file_uri}`, '{root}') + {len(root) + 1})")
+    return F.substr(path, F.instr(path, root) + len(root) + 1)
+
+
+def _relative_path(path: str, landing_root: str) -> str:
+    """The same for one path."""
+    root, plain = (("/" + p.split(":", 1)[-1].lstrip("/")) for p in (landing_root.rstrip("/"), path))
+    return plain[len(root) + 1:] if plain.startswith(f"{root}/") else path
 
 
 def row_errors(table: str) -> Column:
@@ -112,12 +124,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def validate(rows: DataFrame, table: str) -> DataFrame:
-    """Per file: row count and the first error (by row position), NULL when the file is clean."""
+    """Per file: row count and the first error (by row position), NULL when the file is clean.
+
+    A hash over all columns makes the scan read every one of them, so that a file with a
+    column of another type fails here and not when its rows are stored.
+    """
     first_error = F.min(F.when(F.col("_err").isNotNull(), F.struct(F.col(ROW_COL), F.col("_err"))))
     return (
-        rows.select(FILE_COL, ROW_COL, row_errors(table).alias("_err"))
+        rows.select(FILE_COL, ROW_COL, row_errors(table).alias("_err"), F.xxhash64("*").alias("_all"))
         .groupBy(FILE_COL)
-        .agg(F.count(F.lit(1)).alias("rows"), first_error.alias("_first"))
+        .agg(F.count("_all").alias("rows"), F.max("_all").alias("_read"), first_error.alias("_first"))
+        .filter("_read IS NOT NULL")
         .select(FILE_COL, "rows", F.col("_first._err").alias("error"))
     )
 
@@ -126,7 +143,7 @@ def stamp(rows: DataFrame, table: str, landing_root: str, load_time: dt.datetime
     """Add the loader columns and put the row in the raw table's column order."""
     stamped = rows.withColumn("_ingested_at", F.lit(load_time).cast("timestamp_ntz"))
     if table == "events":
-        stamped = stamped.withColumn("_source_file", _relative(FILE_COL, landing_root)).withColumn(
+        stamped = stamped.withColumn("_source_file", _relative(_decoded(FILE_COL), landing_root)).withColumn(
             "_row_number", F.col(ROW_COL).cast("decimal(38,0)")
         )
     return stamped.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table].fields])
@@ -137,7 +154,7 @@ def _arrow_location(uri: str):
     from pyarrow import fs
 
     if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.split(":", 1)[1].lstrip("/")
+        return fs.LocalFileSystem(), "/" + unquote(uri.split(":", 1)[1]).lstrip("/")
     if uri.startswith("s3a://") or uri.startswith("s3n://"):
         uri = "s3://" + uri.split("://", 1)[1]
     return fs.FileSystem.from_uri(uri)
@@ -191,7 +208,7 @@ def apply_defaults(spark: SparkSession, table: str, rows: DataFrame, uris: list[
 
 def _verdicts(spark, table, rows, landing_root):
     """Collect one verdict per file of a chunk: (uri, relative path, rows, error)."""
-    v = validate(rows, table).withColumn("_rel", _relative(FILE_COL, landing_root))
+    v = validate(rows, table).withColumn("_rel", _relative(_decoded(FILE_COL), landing_root))
     return [(r[FILE_COL], r["_rel"], int(r["rows"]), r["error"]) for r in v.collect()]
 
 
@@ -215,8 +232,9 @@ def _load_chunk(
                 verdicts += _verdicts(spark, table, one, landing_root)
                 frames.append(one)
             except Exception as bad:  # unreadable file: record it, keep going
-                rel = p[len(landing_root.rstrip("/")) + 1:] if p.startswith(landing_root) else p
-                verdicts.append((p, rel, 0, f"file could not be read: {str(bad).splitlines()[0][:300]}"))
+                verdicts.append((p, _relative_path(p, landing_root), 0, f"file could not be read: {bad}"))
+    seen = {rel for _, rel, _, _ in verdicts}
+    empty = [rel for rel in (_relative_path(p, landing_root) for p in paths) if rel not in seen]
     accepted = [uri for uri, _, _, err in verdicts if err is None]
     if accepted and frames:
         ok = spark.createDataFrame([(u,) for u in accepted], f"{FILE_COL} string")
@@ -225,7 +243,7 @@ def _load_chunk(
         store.append(RAW, table, stamp(clean, table, landing_root, load_time), segment=segment)
     history = [
         (table, rel, LOADED if err is None else LOAD_FAILED, n if err is None else None, err, load_time)
-        for _, rel, n, err in verdicts
+        for _, rel, n, err in [*verdicts, *((None, rel, 0, None) for rel in empty)]
     ]
     return history
 
@@ -286,7 +304,7 @@ def load_folder(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(f"{landing_root.rstrip('/')}/{prefix}")
-        .select(_relative("path", landing_root).alias("file_name"))
+        .select(_relative(F.col("path"), landing_root).alias("file_name"))
     )
     todo = listing.join(loaded_files(store, table), "file_name", "left_anti")
     return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size)
