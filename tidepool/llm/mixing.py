@@ -89,29 +89,35 @@ def _trade(state: Column, doc: Column, seed: int) -> Column:
 
 
 def pivotal_rounding(rows: DataFrame, seed: int = 0, block: int = BLOCK) -> DataFrame:
-    """Take rows of ``rows`` (group, tie, doc_id, size, share) with probability ``share``.
+    """Take rows of ``rows`` (group, members, tie, doc_id, size, share) with probability ``share``.
 
-    ``tie`` is a hash that places a row among the others, ``size`` is positive and
-    ``share`` lies between 0 and 1.  Returns group, doc_id, size and ``taken``.  The sum
-    of ``size * share`` over a group is kept, but for the last row that stays open.
+    ``members`` is the number of rows in the group or more, ``tie`` a hash that places a
+    row among the others, ``size`` is positive and ``share`` lies between 0 and 1.
+    Returns group, doc_id, size and ``taken``.  The sum of ``size * share`` over a group
+    is kept, but for the last row that stays open.
+
+    Each block leaves one open row at most, so the number of blocks bounds the members of
+    the next level.  Rows carry it along and go straight to their blocks; a large group
+    never meets in one task.
     """
     fields = ("tie", "doc_id", "size", "share")
     nothing = F.array().cast("array<struct<doc_id:bigint,size:bigint,taken:boolean>>")
-    settled, level, most = [], 0, None
-    while most != 1:
-        blocks = stored(rows.groupBy("group").agg(F.ceil(F.count("*") / F.lit(block)).alias("blocks")))
-        most = blocks.agg(F.coalesce(F.max("blocks"), F.lit(1))).first()[0]
-        dealt = rows.join(blocks, "group").groupBy(
-            "group", F.pmod(F.xxhash64(F.lit(seed + level), "tie"), "blocks").alias("block")
+    settled, level = [], 0
+    most = rows.agg(F.max("members")).first()[0] or 1
+    while level == 0 or most > 1:
+        most = -(-most // block)
+        blocks = F.ceil(F.col("members") / F.lit(block))
+        dealt = rows.groupBy(
+            "group", blocks.alias("members"), F.pmod(F.xxhash64(F.lit(seed + level), "tie"), blocks).alias("block")
         ).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rows"))
         folded = F.aggregate(
             F.slice("rows", F.lit(2), F.size("rows")),
             F.struct(nothing.alias("done"), F.col("rows")[0].alias("open")),
             lambda state, row: _trade(state, row, seed),
         )
-        folded = stored(dealt.select("group", folded.alias("f")))
+        folded = stored(dealt.select("group", "members", folded.alias("f")))
         settled.append(folded.select("group", F.inline("f.done")))
-        rows = folded.select("group", "f.open.*")
+        rows = folded.select("group", "members", "f.open.*")
         level += 1
     last = rows.select("group", "doc_id", "size", (_luck(seed, F.col("tie")) < F.col("share")).alias("taken"))
     return reduce(DataFrame.unionByName, settled, last)
@@ -135,15 +141,19 @@ def mix_sources(
     sizes = stored(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     ))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sources, weights, total_share, max_repeats))
+    sources = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members")))
+    targets = source_targets(sources.drop("members"), weights, total_share, max_repeats)
+    counted = sources.select(F.col("source").alias("counted"), "members")
+    targets = stored(targets.join(counted, F.col("source").eqNullSafe(F.col("counted"))).drop("counted"))
     copies = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = targets.withColumn("whole", F.floor(copies)).withColumn("share", copies - F.col("whole"))
 
     known = sizes.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source")))
     open_rows = (F.col("size") > 0) & (F.col("share") > 0)
     rounded = pivotal_rounding(
-        known.filter(open_rows).select("group", F.xxhash64("doc_id", "size").alias("tie"), "doc_id", "size", "share"), seed
+        known.filter(open_rows).select(
+            "group", "members", F.xxhash64("doc_id", "size").alias("tie"), "doc_id", "size", "share"
+        ), seed
     )
     plain = known.filter(~open_rows).select("group", "doc_id", "size", F.lit(False).alias("taken"))
     return rounded.unionByName(plain).join(targets, "group").select(
