@@ -134,3 +134,18 @@ def test_odd_names_drifted_amounts_and_empty_files_load_once(spark, tmp_path):
         assert ids == ["50%", "a+b", "drifted", "part 1"]
         log = [r["file_name"].split("/")[-1] for r in store.read(AUDIT, LOAD_HISTORY).filter("status = 'LOADED'").collect()]
         assert sorted(log) == sorted(set(log)) and {"part 1.parquet", "a+b.parquet", "50%.parquet", "no rows.parquet"} <= set(log)
+
+
+def test_stream_skips_files_of_an_earlier_batch_load(spark, tmp_path):
+    from tidepool.streaming.ingest import start_auto_ingest
+
+    root, warehouse = tmp_path / "landing", str(tmp_path / "wh")
+    amount = pa.array([Decimal("1.0000")], pa.decimal128(18, 4))
+    for name in ("early", "late"):
+        _write(root, f"transactions/{name}.parquet", {"txn_id": [name], "amount": amount, "currency": ["USD"]})
+    streaming = TableStore(spark, warehouse)
+    assert not streaming.exists(RAW, "transactions")
+    load_files(spark, TableStore(spark, warehouse), "transactions", str(root), ["transactions/early.parquet"])
+    start_auto_ingest(spark, streaming, "transactions", str(root), str(tmp_path / "ckpt")).awaitTermination()
+    raw = TableStore(spark, warehouse).read(RAW, "transactions")
+    assert sorted(r["txn_id"] for r in raw.collect()) == ["early", "late"]

@@ -79,3 +79,13 @@ def test_recorded_mark_tracks_largest_value(spark, tmp_path):
     assert high_water_mark(store, "s", "t") == t2
     assert TableStore(spark, str(tmp_path)).mark("s", "t", "_ingested_at") == t2
 
+
+
+def test_two_open_stores_keep_each_others_appends(spark, tmp_path):
+    one, other = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    day = dt.date(2024, 1, 1)
+    one.append("s", "t", spark.createDataFrame([("a", day, 1)], SCHEMA))
+    assert other.exists("s", "t")
+    one.append("s", "t", spark.createDataFrame([("b", day, 2)], SCHEMA))
+    other.append("s", "t", spark.createDataFrame([("c", day, 3)], SCHEMA))
+    assert _rows(TableStore(spark, str(tmp_path)).read("s", "t")) == [("a", day, 1), ("b", day, 2), ("c", day, 3)]

@@ -257,7 +257,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def loaded_files(store: TableStore, table: str) -> DataFrame:
     """Landing paths with a LOADED row for ``table`` in the load log."""
-    if not store.exists(AUDIT, LOAD_HISTORY):
+    if store.refresh(AUDIT, LOAD_HISTORY) is None:
         return store.spark.createDataFrame([], "file_name string")
     h = store.read(AUDIT, LOAD_HISTORY)
     return h.where((F.col("table_name") == table) & (F.col("status") == LOADED)).select("file_name").distinct()
@@ -336,10 +336,19 @@ def load_batch(
 ) -> list[tuple]:
     """Validate and load one micro-batch of landing rows (with file URI and row columns).
 
-    Writes under a fixed ``segment`` so a replayed batch overwrites its own output.
+    Writes under a fixed ``segment``, so the rows of a replayed batch replace those of its
+    first attempt.  The log is written last: a batch that has its log rows is complete and
+    is left alone.  Files that another load has brought in are skipped.
     """
+    logged = store.refresh(AUDIT, LOAD_HISTORY)
+    if logged and any(f"/seg={segment}." in folder for folder in logged.folders):
+        return []
     rows = batch.persist()
     verdicts = _verdicts(spark, table, rows, landing_root)
+    offered = spark.createDataFrame([(rel,) for _, rel, _, _ in verdicts], "file_name string")
+    known = loaded_files(store, table).join(F.broadcast(offered), "file_name", "left_semi")
+    skipped = {row["file_name"] for row in known.collect()}
+    verdicts = [verdict for verdict in verdicts if verdict[1] not in skipped]
     accepted = [uri for uri, _, _, err in verdicts if err is None]
     if accepted:
         ok = spark.createDataFrame([(u,) for u in accepted], f"{FILE_COL} string")

@@ -86,6 +86,11 @@ class TableStore:
             self._versions[key] = None if self._new else self._load_current(namespace, table)
         return self._versions[key]
 
+    def refresh(self, namespace: str, table: str) -> TableVersion | None:
+        """The latest version as stored now, with what other writers have committed."""
+        self._versions[(namespace, table)] = latest = self._load_current(namespace, table)
+        return latest
+
     def _load_current(self, namespace: str, table: str) -> TableVersion | None:
         log = self._log_path(namespace, table)
         try:
@@ -268,11 +273,14 @@ class TableStore:
 
         A fixed ``segment`` name makes a replayed append idempotent: the replay
         writes a fresh folder and the new version swaps it in for the folder an
-        earlier attempt of the same segment left, so its rows appear once.
+        earlier attempt of the same segment left, so its rows appear once.  The rows
+        join the version found once they are written, so that what other stores
+        appended in the meantime stays.  Two commits at the same instant can still
+        hide one another.
         """
-        previous = self.current(namespace, table)
         name = f"{segment}.{uuid.uuid4().hex[:8]}" if segment else _segment_id()
         folders, values = self._write_segment(namespace, table, df, partition_by, name)
+        previous = self.refresh(namespace, table)
         if previous is not None:
             same = f"/seg={segment}." if segment else None
             kept = [
