@@ -69,6 +69,18 @@ def test_alike_components(docs, texts, words, percent):
     assert rows(alike_components(docs, Alike(words, percent))) == want
 
 
+def test_alike_pages_of_two_templates(spark):
+    """Made-up pages whose templates differ in one common word, which stands first in the order of n-grams."""
+    alike = Alike(words=1, percent=85)
+    one, other, *template = sorted((f"common{i}" for i in range(86)), key=lambda word: alike.ngrams(word)[0])
+    pages = []
+    for i in range(40):
+        own = [f"rare{max(i, 1)}x{k}" for k in range(15)]
+        pages.append((i, " ".join([other if i % 2 else one, *template, *own])))
+    found = rows(alike_components(spark.createDataFrame(pages, "doc_id long, text string"), alike))
+    assert found == {i: (100, 0 if i == 1 else i) for i in range(40)}
+
+
 @pytest.mark.parametrize("window", [35, 5, 70])
 def test_without_repeats(docs, texts, window):
     bodies = {i: WORD.findall(text or "") for i, text in texts.items()}

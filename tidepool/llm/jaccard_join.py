@@ -131,24 +131,28 @@ def rare_pairs(sets: DataFrame, alike: Alike) -> DataFrame:
     """Pairs (a, b) that share enough rare n-grams of their prefixes to be alike.
 
     Of two prefixes, all that the pair shares of the one that ends first was counted, so
-    only the rest of that set can add to it.  A prefix with frequent n-grams never ends
-    before one without; such sets have a negative ``size`` here, and two of them are left
-    to ``frequent_links``.
+    only the ``rest`` of that set can add to it.  A prefix with frequent n-grams never ends
+    before one without; such sets have a negative ``size`` here.  Two of them have all their
+    rare n-grams counted, so the smaller rest limits what they share besides.  Those that
+    share no rare n-gram are left to ``frequent_links``.
     """
     signed = F.when(F.size("frequent") > 0, -F.col("size")).otherwise(F.col("size"))
-    index = sets.select("doc_id", signed.cast("int").alias("size"), F.explode("rare").alias("gram"))
+    rest = F.col("size") - F.size("rare")
+    index = sets.select(
+        "doc_id", signed.cast("int").alias("size"), rest.cast("int").alias("rest"), F.explode("rare").alias("gram")
+    )
     a, b = index.alias("a"), index.alias("b")
     size_a, size_b = F.abs("a.size"), F.abs("b.size")
     met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc_id") < F.col("b.doc_id"))).filter(
         (size_a * 100 >= size_b * alike.percent) & (size_b * 100 >= size_a * alike.percent)
-        & ((F.col("a.size") > 0) | (F.col("b.size") > 0))
     )
 
-    def unseen(size):
-        return F.when(size > 0, F.ceil(size * alike.percent / 100) - 1)
+    def ends_in_rare(side):
+        return F.when(F.col(f"{side}.size") > 0, F.col(f"{side}.rest"))
 
+    unseen = F.coalesce(F.greatest(ends_in_rare("a"), ends_in_rare("b")), F.least("a.rest", "b.rest"))
     least_common = F.ceil((size_a + size_b) * alike.percent / (100 + alike.percent))
-    lacking = least_common - F.greatest(unseen(F.col("a.size")), unseen(F.col("b.size")))
+    lacking = least_common - unseen
     return (
         met.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
         .agg(F.count("*").alias("common"), F.first(lacking.cast("int")).alias("lacking"))
