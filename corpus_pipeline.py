@@ -22,8 +22,14 @@ MIX_SHARE = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or whose letters fit none of the languages."""
-    judged = with_language(docs, learn_languages(docs))
+    """Drop documents without letters or whose letters fit none of the languages.
+
+    Where ``docs`` has no labelled text to learn a language from, all with letters stay.
+    """
+    languages = learn_languages(docs)
+    if not languages.slots.any():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = with_language(docs, languages)
     rejected = judged.filter(F.col("score") < LEAST_LANGUAGE_SCORE).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
 

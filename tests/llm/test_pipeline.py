@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_known_languages
 
 
 def test_stages(spark, docs, texts):
@@ -20,3 +20,12 @@ def test_stages(spark, docs, texts):
     assert 24 in exact and 124 not in exact and exact < language
     assert near < exact and 24 in near
     assert mixed <= near and tokens == mixed
+
+
+def test_documents_with_letters_stay_where_no_language_is_known(spark, docs, texts):
+    want = {i for i, text in texts.items() if any(map(str.isalpha, text or ""))}
+    numbers = spark.createDataFrame([(1, "12 34", "en")], "doc_id long, text string, lang string")
+    for unlabelled in (docs, docs.unionByName(numbers, allowMissingColumns=True)):
+        kept = keep_known_languages(spark, unlabelled, "")
+        assert kept.columns == docs.columns
+        assert {r["doc_id"] for r in kept.select("doc_id").collect()} == want
