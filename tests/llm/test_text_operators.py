@@ -47,6 +47,13 @@ def test_exact_duplicates_keep_columns_and_repeated_rows(docs, texts):
     assert twice.filter("group_size % 2 = 1").count() == 0
 
 
+def test_without_exact_duplicates_goes_by_row(spark):
+    """One id with two texts, of which one is a copy, and rows that repeat both id and text."""
+    found = [(1, "copy"), (2, "Copy"), (2, "unique"), (3, "again"), (3, "again"), (None, "copy"), (None, "no id"), (None, "no id")]
+    kept = without_exact_duplicates(spark.createDataFrame(found, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, "copy"), (2, "unique"), (3, "again"), (None, "no id")])
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80), (2, 50)])
 def test_alike_components(docs, texts, words, percent):
     sets = {}

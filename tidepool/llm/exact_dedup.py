@@ -67,9 +67,22 @@ def exact_duplicates(
 
 
 def without_exact_duplicates(docs: DataFrame, keep: str = "min") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, keep).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each group of equal texts, with all its columns.
+
+    Other texts under the id of a dropped copy stay.  Of rows that repeat both id and
+    text, any one stays.
+    """
+    copies = exact_duplicates(docs, keep).filter("group_size > 1")
+    verdicts = stored(
+        copies.groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+        .filter("NOT kept OR n > 1")
+    )
+    text_sha256 = F.sha2(ascii_lower(F.coalesce("docs.text", F.lit(""))), 256)
+    same = F.col("docs.doc_id").eqNullSafe(F.col("verdicts.doc_id")) & (text_sha256 == F.col("verdicts.text_sha256"))
+    docs = docs.alias("docs")
+    repeated = docs.join(verdicts.filter("kept").alias("verdicts"), same, "left_semi")
+    once = repeated.groupBy("docs.doc_id", text_sha256).agg(F.first(F.struct("docs.*")).alias("row")).select("row.*")
+    return docs.join(verdicts.alias("verdicts"), same, "left_anti").unionByName(once)
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
