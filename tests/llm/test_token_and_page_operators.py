@@ -124,6 +124,18 @@ def test_url_model_on_held_out_rows(spark):
     assert sum((".bad." in r["host"]) == (r["verdict"] == "block") for r in got) > 290
 
 
+def test_url_model_knows_suffixes_outside_its_sample(spark):
+    """Made-up hosts, each blocked or allowed as a whole; too many for the training sample to have them all."""
+    rng = random.Random(3)
+    verdicts = {f"site{i}.org": rng.choice(["allow", "block"]) for i in range(100, 160)}
+    rows = [f"http://{host}/{folder}/{rng.randrange(100, 1000)}" for host in verdicts for folder in ["list"] * 12 + ["new"] * 2]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    rules = {f"{host}/list/": verdict for host, verdict in verdicts.items()}
+    got = judge_urls(pages, rules, max_training_urls=100).filter("rule IS NULL").collect()
+    assert len(got) == 120
+    assert sum(r["verdict"] == verdicts[r["host"]] for r in got) > 115
+
+
 def test_urls_without_any_rule(spark):
     pages = spark.createDataFrame([(1, "http://a.com/"), (2, None)], "page_id long, url string")
     assert {r["verdict"] for r in judge_urls(pages).collect()} == {"allow"}

@@ -19,6 +19,7 @@ from tidepool.llm.text import stored
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 MAX_TRAINING_URLS = 20_000
+MAX_BROADCAST_SUFFIXES = 100_000
 LEXICAL = ("url_length", "host_length", "path_length", "depth", "host_labels", "digit_share", "entropy", "parameters")
 SUFFIXES = ("last_label", "last_two_labels", "folder")
 
@@ -92,7 +93,7 @@ class UrlModel:
 def _assembled(urls: DataFrame, statistics: dict[str, DataFrame], usual: float) -> DataFrame:
     """``urls`` with all features in one vector."""
     for suffix, table in statistics.items():
-        urls = urls.join(F.broadcast(table), suffix, "left").fillna({f"{suffix}_blocked": usual})
+        urls = urls.join(table, suffix, "left").fillna({f"{suffix}_blocked": usual})
     return VectorAssembler(
         inputCols=[*LEXICAL, *(f"{s}_blocked" for s in SUFFIXES)], outputCol="features"
     ).transform(urls)
@@ -101,24 +102,23 @@ def _assembled(urls: DataFrame, statistics: dict[str, DataFrame], usual: float)
 def train(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS) -> UrlModel | None:
     """Fit a model to ``labelled`` (url, host, path, blocked).
 
-    A sample of about ``max_urls`` rows, chosen by a hash of the URL, is used; one half
-    gives the suffix statistics and the other trains the trees, so that no URL is seen
-    with its own label among the statistics.  Returns None where there is nothing to learn from.
+    One half of a sample of about ``max_urls`` rows, chosen by a hash of the URL, trains the
+    trees.  All other rows give the suffix statistics, so that no URL is seen with its own
+    label among them.  Returns None where there is nothing to learn from.
     """
     total = labelled.count()
-    hashed = labelled.withColumn("draw", F.pmod(F.xxhash64("url"), F.lit(1_000_000)))
-    chosen = hashed.filter(F.col("draw") < 1_000_000 * min(1.0, max_urls / max(1, total)))
-    sample = stored(with_features(chosen).withColumn("label", F.col("blocked").cast("double")))
-    counted, fitted = sample.filter("draw % 2 = 0"), sample.filter("draw % 2 = 1")
+    draw = F.pmod(F.xxhash64("url"), F.lit(1_000_000))
+    trains = (draw < 1_000_000 * min(1.0, max_urls / max(1, total))) & (draw % 2 == 1)
+    known = labelled.withColumn("label", F.col("blocked").cast("double"))
+    counted, fitted = with_features(known.filter(~trains)), stored(with_features(known.filter(trains)))
     usual = counted.agg(F.avg("label")).first()[0]
     if usual is None or fitted.isEmpty():
         return None
-    statistics = {
-        suffix: stored(counted.groupBy(suffix).agg(
-            ((F.sum("label") + usual) / (F.count("*") + 1)).alias(f"{suffix}_blocked")
-        ))
-        for suffix in SUFFIXES
-    }
+    statistics = {}
+    for suffix in SUFFIXES:
+        share = (F.sum("label") + usual) / (F.count("*") + 1)
+        table = stored(counted.groupBy(suffix).agg(share.alias(f"{suffix}_blocked")))
+        statistics[suffix] = F.broadcast(table) if table.count() <= MAX_BROADCAST_SUFFIXES else table
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(
         stored(_assembled(fitted, statistics, usual).select("features", "label"))
     )
