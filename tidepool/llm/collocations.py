@@ -34,7 +34,7 @@ SAMPLE_SHARE = 0.1
 MIN_SAMPLE_COUNT = 2
 BITMAP_BITS = 1 << 27
 PIECE_BITS = 1 << 15
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 
 #: Ends a piece of text.  The byte stands in no UTF-8 text.
 END = b"\xff"

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.text import columns_of, stored, window_hashes, word_hashes
+from tidepool.llm.text import columns_of, sent_if_few, stored, window_hashes, word_hashes
 from tidepool.operators.components import connected_components
 
 FREQUENT = 10
@@ -254,7 +254,7 @@ def alike_components(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
 def without_near_copies(docs: DataFrame, alike: Alike = Alike()) -> DataFrame:
     """The rows of ``docs`` that stay when each component keeps its smallest id only."""
     dropped = alike_components(docs, alike).filter("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(sent_if_few(dropped), "doc_id", "left_anti")
 
 
 def run_alike_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,6 +141,18 @@ def with_language(docs: DataFrame, languages: LanguageFilter) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(judged, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, languages: LanguageFilter, least_score: float) -> DataFrame:
+    """The rows of ``docs`` (text, ...) whose text scores at least ``least_score``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [shared.value.judge(text)[1] for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([score >= least_score for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """The quarter of all documents that no language is learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+MOST_BROADCAST_IDS = 1_000_000
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -38,6 +40,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids`` stored, and marked for broadcast where there are few, so that a join with texts leaves these in place."""
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same on every machine."""
     return hash_array(np.array(words, dtype=object), categorize=False)
