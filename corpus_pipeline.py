@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.bpe import default_vocabulary, encode_documents
 from tidepool.llm.exact_dedup import without_exact_duplicates
 from tidepool.llm.jaccard_join import Alike, without_near_copies
-from tidepool.llm.language import learn_languages, with_language
+from tidepool.llm.language import in_known_language, learn_languages
 from tidepool.llm.mixing import mixed_documents
 from tidepool.session import work_root
 
@@ -29,9 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     languages = learn_languages(docs)
     if not languages.slots.any():
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    judged = with_language(docs, languages)
-    rejected = judged.filter(F.col("score") < LEAST_LANGUAGE_SCORE).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return in_known_language(docs, languages, LEAST_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
