@@ -149,3 +149,63 @@ def test_stream_skips_files_of_an_earlier_batch_load(spark, tmp_path):
     start_auto_ingest(spark, streaming, "transactions", str(root), str(tmp_path / "ckpt")).awaitTermination()
     raw = TableStore(spark, warehouse).read(RAW, "transactions")
     assert sorted(r["txn_id"] for r in raw.collect()) == ["early", "late"]
+
+
+def test_names_with_pattern_signs_load_once(spark, tmp_path):
+    root = tmp_path / "landing"
+    names = ["part[1]", "part1", "a{b}", "a{b,c}", "ab", "x*", "what?", "whats"]
+    for name in names:
+        _write(root, f"transactions/{name}.parquet", {"txn_id": [name], "currency": ["USD"]})
+    store = TableStore(spark, str(tmp_path / "store"))
+    load_folder(spark, store, "transactions", str(root), "transactions/")
+    assert sorted(r.txn_id for r in store.read(RAW, "transactions").collect()) == sorted(names)
+    log = {r.file_name: (r.status, r.row_count) for r in store.read(AUDIT, LOAD_HISTORY).collect()}
+    assert log == {f"transactions/{name}.parquet": ("LOADED", 1) for name in names}
+
+
+def test_stream_passes_broken_drifted_and_empty_files(spark, tmp_path):
+    from tidepool.streaming.ingest import start_auto_ingest
+
+    root, checkpoint = tmp_path / "landing", str(tmp_path / "ckpt")
+    amount = pa.array([Decimal("1.0000")], pa.decimal128(18, 4))
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def run():
+        start_auto_ingest(spark, store, "transactions", str(root), checkpoint).awaitTermination()
+        raw = {r.txn_id: r.amount for r in store.read(RAW, "transactions").collect()}
+        log = store.read(AUDIT, LOAD_HISTORY).collect()
+        assert len({r.file_name for r in log}) == len(log)
+        return raw, {r.file_name: (r.status, r.row_count) for r in log}
+
+    _write(root, "good[1].parquet", {"txn_id": ["good"], "amount": amount, "currency": ["USD"]})
+    _write(root, "drifted.parquet", {"txn_id": ["drifted"], "amount": [2.5], "currency": ["USD"]})
+    _write(root, "no rows.parquet", {"txn_id": pa.array([], pa.string()), "amount": amount[:0]})
+    (root / "broken.parquet").write_bytes(b"made up, not Parquet")
+    (root / "no bytes.parquet").write_bytes(b"")
+    raw, log = run()
+    assert raw == {"good": Decimal("1.0000"), "drifted": Decimal("2.5000")}
+    assert log["good[1].parquet"] == log["drifted.parquet"] == ("LOADED", 1)
+    assert log["no rows.parquet"] == ("LOADED", 0) and log["broken.parquet"] == ("LOAD_FAILED", None)
+    assert "no bytes.parquet" not in log  # an upload without bytes is no file to Spark's readers
+    _write(root, "later.parquet", {"txn_id": ["later"], "amount": amount, "currency": ["USD"]})
+    raw, log = run()
+    assert set(raw) == {"good", "drifted", "later"} and len(log) == 5
+
+
+def test_loaded_rows_are_sorted_by_event_date_and_type(spark, tmp_path):
+    root = tmp_path / "landing"
+    days = [T0 + dt.timedelta(days=i * 7 % 5) for i in range(40)]
+    kinds = [f"type{i * 3 % 4}" for i in range(40)]
+    for i in range(4):
+        part = slice(i * 10, i * 10 + 10)
+        _write(root, f"{i}.parquet", {
+            "event_id": [f"e{k}" for k in range(40)][part], "event_type": kinds[part],
+            "received_at": pa.array(days[part], pa.timestamp("us")),
+        })
+    store = TableStore(spark, str(tmp_path / "store"))
+    load_folder(spark, store, "events", str(root), "")
+    files = [pq.ParquetFile(path).read() for path in (tmp_path / "store/raw/events").rglob("*.parquet")]
+    assert sum(len(file) for file in files) == 40
+    for file in files:
+        order = list(zip([t.date() for t in file["received_at"].to_pylist()], file["event_type"].to_pylist()))
+        assert order == sorted(order)

@@ -26,7 +26,8 @@ from tidepool.plans.models import (
 )
 from tidepool.plans.monitoring import source_freshness
 from tidepool.session import as_timestamp
-from tidepool.sources.raw import RAW_SCHEMAS, read_raw
+from tidepool.sources.landing import RAW, load_folder
+from tidepool.sources.raw import RAW_SCHEMAS, clustering, read_raw
 from tidepool.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -94,17 +95,51 @@ def refresh_full(
     store = open_store(spark, "refresh_full", store)
     as_of = as_timestamp(as_of)
     update_staging(spark, tables_dir, store, as_of, rebuild)
+    tables = rebuild_marts(spark, store, read_raw(spark, tables_dir, "users"), as_of)
+    rows = [(name, int(df.count())) for name, df in tables.items()]
+    return spark.createDataFrame(rows, TABLE_COUNTS)
+
+
+def load_new_files(
+    spark: SparkSession, store: TableStore, landing_root: str, load_time: dt.datetime | None = None, dated: bool = False
+) -> None:
+    """Load what has arrived in ``{landing_root}/{table}`` into each raw table, every file once."""
+    for table in RAW_SCHEMAS:
+        load_folder(spark, store, table, f"{landing_root.rstrip('/')}/{table}", "", load_time, dated=dated)
+
+
+def daily_run(
+    spark: SparkSession, store: TableStore, landing_root: str, as_of: dt.datetime,
+    staged_at: dt.datetime | None = None, dated: bool = False,
+) -> dict[str, DataFrame]:
+    """From new landing files to tested marts: load, merge into staging, rebuild the marts, test.
+
+    Everything after the load reads stored tables only.  A raw table that has no rows yet
+    counts as empty.  ``staged_at`` marks the rows that this run stages and is ``as_of``
+    where it isn't given.  Returns the stored tables; fails if any data test does.
+    """
+    load_new_files(spark, store, landing_root, dated=dated)
+    raw = {
+        table: store.read(RAW, table) if store.exists(RAW, table) else spark.createDataFrame([], schema)
+        for table, schema in RAW_SCHEMAS.items()
+    }
+    incremental.refresh_stg_events(store, raw["events"], staged_at or as_of)
+    incremental.refresh_stg_transactions(store, raw["transactions"])
+    return rebuild_marts(spark, store, raw["users"], as_of)
+
+
+def rebuild_marts(spark: SparkSession, store: TableStore, raw_users: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """Overwrite both marts from stored staging and run every data test; returns the stored tables."""
     stg = read_stg_transactions(store)
     write_fct_daily_revenue(store, marts.fct_daily_revenue(stg, as_of))
-    store.overwrite(MARTS, "dim_users", marts.dim_users(read_raw(spark, tables_dir, "users"), stg, as_of))
+    store.overwrite(MARTS, "dim_users", marts.dim_users(raw_users, stg, as_of))
     tables = {
         **_staging_tables(store),
         "fct_daily_revenue": read_fct_daily_revenue(store),
         "dim_users": store.read(MARTS, "dim_users"),
     }
     checks.run_data_tests(spark, tables, checks.ALL_CHECKS)
-    rows = [(name, int(df.count())) for name, df in tables.items()]
-    return spark.createDataFrame(rows, TABLE_COUNTS)
+    return tables
 
 
 def data_tests(
@@ -141,16 +176,6 @@ STORED_TABLES = (
 )
 
 
-def raw_clustering(table: str) -> tuple:
-    """Row order of a stored raw table: events by event date then type, transactions
-    by creation date, so date filters skip row groups by their statistics."""
-    if table == "events":
-        return (F.to_date("received_at"), F.col("event_type"))
-    if table == "transactions":
-        return (F.to_date("created_at"),)
-    return ()
-
-
 def table_stats(store: TableStore) -> DataFrame:
     """Rows, stored size and last write of every raw, staging and mart table in the store."""
     spark = store.spark
@@ -170,6 +195,6 @@ def refresh_full_with_stats(spark: SparkSession, tables_dir: str, as_of: dt.date
     """Store the raw tables as given, run the full refresh, and report every stored table."""
     store = open_store(spark, "table_stats")
     for table in RAW_SCHEMAS:
-        store.overwrite("raw", table, read_raw(spark, tables_dir, table), sort_by=raw_clustering(table))
+        store.overwrite("raw", table, read_raw(spark, tables_dir, table), sort_by=clustering(table))
     refresh_full(spark, tables_dir, store, as_of)
     return table_stats(store)

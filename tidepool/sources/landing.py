@@ -13,17 +13,23 @@ Which files lack it comes from their Parquet footers, read in the executors.
 
 Work is chunked: at most ``chunk_size`` paths are planned at once, and only a
 chunk's per-file verdicts (one small row per file) reach the driver.  A file
-whose physical types differ from the declared ones (say, amount stored as a
-double) fails the shared read; the chunk then falls back to reading such files
-on their own and casting their columns, so drift never blocks the other files.
+that is no Parquet, or whose physical types differ from the declared ones (say,
+amount stored as a double), fails the shared read.  The chunk is then halved until
+such files stand alone; their columns are cast, or the file is logged as failed.
+
+Batch loads and streams share this code and one load log, so a file that one of
+them has loaded is skipped by the other.  Files marked ``dated`` bring the load
+time of their rows along, as copies of a table do.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +43,7 @@ from tidepool.sources.raw import (
     MAX_LENGTHS,
     RAW_KEYS,
     RAW_SCHEMAS,
+    clustering,
     landing_schema,
 )
 from tidepool.sources.store import TableStore
@@ -98,28 +105,31 @@ def row_errors(table: str) -> Column:
     return msg
 
 
-def read_landing(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+def literal_path(path: str) -> str:
+    """``path`` for Spark's readers, which take ``[ ] { } * ?`` and the backslash for patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.col("_metadata.file_path").alias(FILE_COL), (F.col("_metadata.row_index") + 1).alias(ROW_COL))
+
+
+def read_landing(spark: SparkSession, table: str, paths: list[str], dated: bool = False) -> DataFrame:
     """Rows of the given files bound to the landing schema, with file URI and 1-based row."""
-    return (
-        spark.read.schema(landing_schema(table))
-        .parquet(*paths)
-        .select("*", F.col("_metadata.file_path").alias(FILE_COL), (F.col("_metadata.row_index") + 1).alias(ROW_COL))
-    )
+    return _with_position(spark.read.schema(landing_schema(table, dated)).parquet(*map(literal_path, paths)))
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str, dated: bool = False) -> DataFrame:
     """Bind a file read with its own schema to the landing columns by name, casting types."""
     by_lower = {c.lower(): c for c in df.columns}
     defaults = COLUMN_DEFAULTS.get(table, {})
     cols = []
-    for f in landing_schema(table).fields:
+    for f in landing_schema(table, dated).fields:
         src = by_lower.get(f.name.lower())
         if src is not None:
             cols.append(F.col(f"`{src}`").cast(f.dataType).alias(f.name))
-        elif f.name in defaults:
-            cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
@@ -141,7 +151,8 @@ def validate(rows: DataFrame, table: str) -> DataFrame:
 
 def stamp(rows: DataFrame, table: str, landing_root: str, load_time: dt.datetime) -> DataFrame:
     """Add the loader columns and put the row in the raw table's column order."""
-    stamped = rows.withColumn("_ingested_at", F.lit(load_time).cast("timestamp_ntz"))
+    loaded_at = F.lit(load_time).cast("timestamp_ntz")
+    stamped = rows.withColumn("_ingested_at", F.coalesce("_ingested_at", loaded_at) if "_ingested_at" in rows.columns else loaded_at)
     if table == "events":
         stamped = stamped.withColumn("_source_file", _relative(_decoded(FILE_COL), landing_root)).withColumn(
             "_row_number", F.col(ROW_COL).cast("decimal(38,0)")
@@ -212,47 +223,49 @@ def _verdicts(spark, table, rows, landing_root):
     return [(r[FILE_COL], r["_rel"], int(r["rows"]), r["error"]) for r in v.collect()]
 
 
-def _load_chunk(
-    spark: SparkSession, store: TableStore, table: str, landing_root: str, paths: list[str],
-    load_time: dt.datetime, segment: str,
-) -> list[tuple]:
-    """Validate and load one chunk of files; returns its load-log rows."""
+def _readable(
+    spark: SparkSession, table: str, landing_root: str, paths: list[str], dated: bool
+) -> tuple[list[DataFrame], list[tuple]]:
+    """The rows of ``paths`` in as few frames as their types allow, and a verdict per file."""
     try:
-        rows = read_landing(spark, table, paths)
+        rows = read_landing(spark, table, paths, dated)
         verdicts = _verdicts(spark, table, rows, landing_root)
-        frames = [apply_defaults(spark, table, rows, [uri for uri, _, _, err in verdicts if err is None])]
-    except Exception as exc:  # a file whose types drifted breaks the shared read
-        log.warning("shared read failed (%s); reading %d files one by one", type(exc).__name__, len(paths))
-        verdicts, frames = [], []
-        for p in paths:
-            try:
-                one = conform(spark.read.parquet(p), table).select(
-                    "*", F.col("_metadata.file_path").alias(FILE_COL), (F.col("_metadata.row_index") + 1).alias(ROW_COL)
-                ).checkpoint()
-                verdicts += _verdicts(spark, table, one, landing_root)
-                frames.append(one)
-            except Exception as bad:  # unreadable file: record it, keep going
-                verdicts.append((p, _relative_path(p, landing_root), 0, f"file could not be read: {bad}"))
+        return [apply_defaults(spark, table, rows, [uri for uri, _, _, err in verdicts if err is None])], verdicts
+    except Exception as exc:
+        log.warning("%d files can't be read together (%s)", len(paths), type(exc).__name__)
+    if len(paths) > 1:
+        halves = [_readable(spark, table, landing_root, half, dated) for half in (paths[::2], paths[1::2])]
+        return halves[0][0] + halves[1][0], halves[0][1] + halves[1][1]
+    try:
+        one = _with_position(conform(spark.read.parquet(literal_path(paths[0])), table, dated))
+        return [one], _verdicts(spark, table, one, landing_root)
+    except Exception as bad:  # unreadable: recorded, while the other files load
+        return [], [(paths[0], _relative_path(paths[0], landing_root), 0, f"file could not be read: {bad}")]
+
+
+def _load_chunk(
+    spark: SparkSession, store: TableStore, table: str, landing_root: str, paths: list[str],
+    load_time: dt.datetime, segment: str, dated: bool = False,
+) -> None:
+    """Validate and load one chunk of files, then log it; both under the name ``segment``.
+
+    The log is written last, so a chunk that has its log rows is complete.
+    """
+    frames, verdicts = _readable(spark, table, landing_root, paths, dated)
     seen = {rel for _, rel, _, _ in verdicts}
     empty = [rel for rel in (_relative_path(p, landing_root) for p in paths) if rel not in seen]
     accepted = [uri for uri, _, _, err in verdicts if err is None]
-    if accepted and frames:
+    if accepted:
         ok = spark.createDataFrame([(u,) for u in accepted], f"{FILE_COL} string")
-        good = frames[0] if len(frames) == 1 else _union(frames)
-        clean = good.join(F.broadcast(ok), FILE_COL, "left_semi")
-        store.append(RAW, table, stamp(clean, table, landing_root, load_time), segment=segment)
+        clean = reduce(DataFrame.unionByName, frames).join(F.broadcast(ok), FILE_COL, "left_semi")
+        store.append(
+            RAW, table, stamp(clean, table, landing_root, load_time), segment=segment, cluster_by=clustering(table)
+        )
     history = [
         (table, rel, LOADED if err is None else LOAD_FAILED, n if err is None else None, err, load_time)
         for _, rel, n, err in [*verdicts, *((None, rel, 0, None) for rel in empty)]
     ]
-    return history
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    store.append(AUDIT, LOAD_HISTORY, spark.createDataFrame(history, LOAD_HISTORY_SCHEMA), segment=segment)
 
 
 def loaded_files(store: TableStore, table: str) -> DataFrame:
@@ -276,7 +289,7 @@ def _chunks(items: Iterable[str], size: int) -> Iterator[list[str]]:
 
 def load_files(
     spark: SparkSession, store: TableStore, table: str, landing_root: str, paths: Iterable[str],
-    load_time: dt.datetime | None = None, chunk_size: int = 5000,
+    load_time: dt.datetime | None = None, chunk_size: int = 5000, dated: bool = False,
 ) -> DataFrame:
     """Load named landing files (paths relative to ``landing_root``) into ``raw.<table>``.
 
@@ -286,12 +299,12 @@ def load_files(
     load_time = load_time or now_utc()
     wanted = spark.createDataFrame([(p,) for p in paths], "file_name string")
     todo = wanted.join(loaded_files(store, table), "file_name", "left_anti").distinct()
-    return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size)
+    return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size, dated)
 
 
 def load_folder(
     spark: SparkSession, store: TableStore, table: str, landing_root: str, prefix: str,
-    load_time: dt.datetime | None = None, chunk_size: int = 5000,
+    load_time: dt.datetime | None = None, chunk_size: int = 5000, dated: bool = False,
 ) -> DataFrame:
     """Load every not-yet-loaded ``.parquet`` object under ``landing_root/prefix``.
 
@@ -307,10 +320,10 @@ def load_folder(
         .select(_relative(F.col("path"), landing_root).alias("file_name"))
     )
     todo = listing.join(loaded_files(store, table), "file_name", "left_anti")
-    return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size)
+    return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size, dated)
 
 
-def _load_paths(spark, store, table, landing_root, todo: DataFrame, load_time, chunk_size) -> DataFrame:
+def _load_paths(spark, store, table, landing_root, todo: DataFrame, load_time, chunk_size, dated) -> DataFrame:
     """Load the listed paths chunk by chunk; each chunk's load-log rows are appended as it
     finishes, so the driver never holds more than one chunk of paths or verdicts."""
     root = landing_root.rstrip("/")
@@ -318,8 +331,7 @@ def _load_paths(spark, store, table, landing_root, todo: DataFrame, load_time, c
     segments = []
     for i, chunk in enumerate(_chunks(names, chunk_size)):
         segment = f"load-{load_time:%Y%m%d%H%M%S%f}-{i:05d}-{uuid.uuid4().hex[:6]}"
-        history = _load_chunk(spark, store, table, root, [f"{root}/{p}" for p in chunk], load_time, segment)
-        store.append(AUDIT, LOAD_HISTORY, spark.createDataFrame(history, LOAD_HISTORY_SCHEMA), segment=segment)
+        _load_chunk(spark, store, table, root, [f"{root}/{p}" for p in chunk], load_time, segment, dated)
         segments.append(segment)
     columns = ["file_name", "status", "row_count", "first_error_message", "last_load_time"]
     if not segments:
@@ -333,32 +345,19 @@ def _load_paths(spark, store, table, landing_root, todo: DataFrame, load_time, c
 def load_batch(
     spark: SparkSession, store: TableStore, table: str, landing_root: str, batch: DataFrame,
     load_time: dt.datetime, segment: str,
-) -> list[tuple]:
-    """Validate and load one micro-batch of landing rows (with file URI and row columns).
+) -> None:
+    """Load the files that one micro-batch has found, given by their URI.
 
     Writes under a fixed ``segment``, so the rows of a replayed batch replace those of its
-    first attempt.  The log is written last: a batch that has its log rows is complete and
-    is left alone.  Files that another load has brought in are skipped.
+    first attempt.  A batch that has its log rows is complete and is left alone.  Files
+    that another load has brought in are skipped.
     """
     logged = store.refresh(AUDIT, LOAD_HISTORY)
     if logged and any(f"/seg={segment}." in folder for folder in logged.folders):
-        return []
-    rows = batch.persist()
-    verdicts = _verdicts(spark, table, rows, landing_root)
-    offered = spark.createDataFrame([(rel,) for _, rel, _, _ in verdicts], "file_name string")
-    known = loaded_files(store, table).join(F.broadcast(offered), "file_name", "left_semi")
-    skipped = {row["file_name"] for row in known.collect()}
-    verdicts = [verdict for verdict in verdicts if verdict[1] not in skipped]
-    accepted = [uri for uri, _, _, err in verdicts if err is None]
-    if accepted:
-        ok = spark.createDataFrame([(u,) for u in accepted], f"{FILE_COL} string")
-        clean = apply_defaults(spark, table, rows.join(F.broadcast(ok), FILE_COL, "left_semi"), accepted)
-        store.append(RAW, table, stamp(clean, table, landing_root, load_time), segment=segment)
-    history = [
-        (table, rel, LOADED if err is None else LOAD_FAILED, n if err is None else None, err, load_time)
-        for _, rel, n, err in verdicts
-    ]
-    if history:
-        store.append(AUDIT, LOAD_HISTORY, spark.createDataFrame(history, LOAD_HISTORY_SCHEMA), segment=segment)
-    rows.unpersist()
-    return history
+        return
+    found = batch.select(_relative(_decoded(FILE_COL), landing_root).alias("file_name")).distinct()
+    todo = found.join(loaded_files(store, table), "file_name", "left_anti")
+    root = landing_root.rstrip("/")
+    paths = sorted(f"{root}/{row['file_name']}" for row in todo.collect())
+    if paths:
+        _load_chunk(spark, store, table, root, paths, load_time, segment)

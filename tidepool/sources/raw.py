@@ -8,7 +8,8 @@ valid JSON) are checked by the loaders and by the raw-row validation report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _TS = T.StringType(), T.TimestampNTZType()
@@ -85,9 +86,22 @@ RAW_TABLE_FILES = {
 }
 
 
-def landing_schema(table: str) -> T.StructType:
-    """Columns a landing file may carry for ``table``: the raw columns minus loader-stamped ones."""
-    skip = set(LOADER_COLUMNS[table])
+def clustering(table: str) -> tuple[Column, ...]:
+    """Row order of a stored raw table: events by event date then type, transactions
+    by creation date, so date filters skip row groups by their statistics."""
+    if table == "events":
+        return F.to_date("received_at"), F.col("event_type")
+    if table == "transactions":
+        return (F.to_date("created_at"),)
+    return ()
+
+
+def landing_schema(table: str, dated: bool = False) -> T.StructType:
+    """Columns a landing file may carry for ``table``: the raw columns minus loader-stamped ones.
+
+    ``dated`` files carry the load time of each row too.
+    """
+    skip = set(LOADER_COLUMNS[table]) - ({"_ingested_at"} if dated else set())
     return T.StructType([f for f in RAW_SCHEMAS[table].fields if f.name not in skip])
 
 

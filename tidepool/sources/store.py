@@ -155,7 +155,7 @@ class TableStore:
     # -- writing -------------------------------------------------------------------
     def _write_segment(
         self, namespace: str, table: str, df: DataFrame, partition_by: str | None, segment: str,
-        sort_by: tuple = (),
+        sort_by: tuple = (), cluster: bool = False,
     ) -> tuple[list[str], list[str | None]]:
         seg_path = f"{self.path(namespace, table)}/seg={segment}"
         if partition_by:
@@ -164,6 +164,10 @@ class TableStore:
             # Adaptive execution splits a hot partition value over several tasks
             # and merges small ones, with no sampling pass over the input.
             df = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
+        elif sort_by and cluster:
+            # Rows meet by the first sort column; adaptive execution splits a value that many rows share.
+            first, *others = sort_by
+            df = df.withColumn("_first", first).hint("rebalance", "_first").sortWithinPartitions("_first", *others).drop("_first")
         elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
         # Segment folders are always new, so nothing already stored is touched.
@@ -267,9 +271,9 @@ class TableStore:
 
     def append(
         self, namespace: str, table: str, df: DataFrame, segment: str | None = None,
-        partition_by: str | None = None,
+        partition_by: str | None = None, cluster_by: tuple = (),
     ) -> TableVersion:
-        """Add rows.
+        """Add rows, brought together and sorted by ``cluster_by``.
 
         A fixed ``segment`` name makes a replayed append idempotent: the replay
         writes a fresh folder and the new version swaps it in for the folder an
@@ -279,7 +283,7 @@ class TableStore:
         hide one another.
         """
         name = f"{segment}.{uuid.uuid4().hex[:8]}" if segment else _segment_id()
-        folders, values = self._write_segment(namespace, table, df, partition_by, name)
+        folders, values = self._write_segment(namespace, table, df, partition_by, name, cluster_by, cluster=True)
         previous = self.refresh(namespace, table)
         if previous is not None:
             same = f"/seg={segment}." if segment else None
