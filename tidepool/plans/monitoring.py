@@ -180,6 +180,18 @@ def load_reconciliation(history: DataFrame, raw_events: DataFrame, table: str =
 
 
 # -- freshness and constraints ----------------------------------------------------------------
+def loads_per_file(load_history: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Per events file that a load has tried: its successful loads, the rows these logged, and its rows in the table."""
+    loaded = F.col("status") == LOADED
+    logged = load_history.filter("table_name = 'events'").groupBy("file_name").agg(
+        F.count_if(loaded).alias("loads"), F.sum(F.when(loaded, F.col("row_count"))).alias("logged_rows")
+    )
+    stored = raw_events.groupBy(F.col("_source_file").alias("file_name")).agg(F.count("*").alias("table_rows"))
+    return logged.join(stored, "file_name", "left").select(
+        "file_name", "loads", "logged_rows", F.coalesce("table_rows", F.lit(0)).alias("table_rows")
+    )
+
+
 def source_freshness(
     raw_tables: dict[str, DataFrame], as_of: dt.datetime, warn_after_hours: float = 12, error_after_hours: float = 24
 ) -> DataFrame:

@@ -32,6 +32,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -309,16 +310,19 @@ def load_folder(
     """Load every not-yet-loaded ``.parquet`` object under ``landing_root/prefix``.
 
     The folder is listed by Spark (no file contents are read for the listing)
-    and compared with the load log as DataFrames.
+    and compared with the load log as DataFrames.  A folder that doesn't exist yet
+    holds no files.
     """
     load_time = load_time or now_utc()
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(f"{landing_root.rstrip('/')}/{prefix}")
-        .select(_relative(F.col("path"), landing_root).alias("file_name"))
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    try:
+        listing = files.load(f"{landing_root.rstrip('/')}/{prefix}").select(
+            _relative(F.col("path"), landing_root).alias("file_name")
+        )
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listing = spark.createDataFrame([], "file_name string")
     todo = listing.join(loaded_files(store, table), "file_name", "left_anti")
     return _load_paths(spark, store, table, landing_root, todo, load_time, chunk_size, dated)
 
