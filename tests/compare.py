@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("raw_events", "raw_transactions", "raw_users", "landing_files", "load_history")
+TABLES = ("raw_events", "raw_transactions", "raw_users", "landing_files", "load_history", "exchange_rates")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions import lower_trim, month_start, week_start
+from tidepool.operators.dedup import latest_per_key
 from tidepool.plans import marts
 from tidepool.plans.marts import completed, growth
 from tidepool.plans.models import as_of_value, staged_events, staged_transactions
 from tidepool.plans.staging import STG_EVENTS_SQL, STG_TRANSACTIONS_SQL
 from tidepool.session import configure
-from tidepool.sources.raw import read_raw
+from tidepool.sources.raw import read_raw, read_table
 
 REFUNDED_STATUS = "refunded"
 ANOMALY_WINDOW_DAYS = 28
@@ -258,6 +259,38 @@ def revenue_forecast(
 
 
 # -- jobs over a folder of tables ------------------------------------------------------------
+def currency_normalised_revenue(stg: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Completed revenue per day in US dollars, at each currency's latest rate on or before the day.
+
+    Of several rates for one day the last loaded counts, then the highest.  Sales in a
+    currency without such a rate are counted as unconverted.  Sales are added up per day and
+    currency first, so rates meet a few thousand rows.
+    """
+    usable = exchange_rates.filter("rate_to_usd > 0").select("date", F.upper("currency").alias("currency"), "_ingested_at", "rate_to_usd")
+    rates = latest_per_key(usable, ["date", "currency"], ["_ingested_at", "rate_to_usd"])
+    daily = completed(stg).groupBy(F.col("txn_date").alias("date"), "currency").agg(
+        F.count("*").alias("sales"), F.sum("amount").alias("amount")
+    )
+    known = Window.partitionBy("currency").orderBy("date")
+    rated = (
+        daily.unionByName(rates.select("date", "currency", "rate_to_usd"), allowMissingColumns=True)
+        .withColumn("found", F.last("rate_to_usd", ignorenulls=True).over(known)).filter("sales IS NOT NULL")
+        .withColumn("rate", F.when(F.col("currency") == "USD", F.lit(1)).otherwise(F.col("found")).cast("decimal(18,8)"))
+    )
+    # Whole dollars and their fraction are added up apart, since a product of both has too many
+    # digits for one decimal.  Amounts and rates are positive, so only the fraction needs rounding.
+    whole = F.floor("rate").cast("decimal(10,0)")
+    fraction = (F.col("rate") - F.floor("rate")).cast("decimal(8,8)")
+    return rated.groupBy(F.col("date").alias("txn_date")).agg(
+        F.sum("sales").alias("txn_count"),
+        F.sum(F.col("amount") * whole).alias("whole"), F.sum(F.col("amount") * fraction).alias("fraction"),
+        F.sum(F.when(F.col("rate").isNull(), F.col("sales")).otherwise(0)).alias("unconverted_txns"),
+    ).select(
+        "txn_date", "txn_count",
+        F.coalesce(F.col("whole") + F.round("fraction", 4), F.lit(0)).cast("decimal(38,4)").alias("revenue_usd"), "unconverted_txns",
+    )
+
+
 def _stg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_transactions(spark, tables_dir)
 
@@ -314,6 +347,10 @@ def run_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the revenue reports; the test suite
 # compares each Spark report with it over the same raw tables.
+def run_currency_normalised_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return currency_normalised_revenue(_stg(spark, tables_dir), read_table(spark, tables_dir, "exchange_rates"))
+
+
 def _stg_sql() -> str:
     return f"({STG_TRANSACTIONS_SQL})"
 
@@ -436,3 +473,20 @@ SELECT txn_date, currency, gross_revenue, trailing_mean, trailing_std,
        (CAST(gross_revenue AS DOUBLE) - trailing_mean) / trailing_std AS z_score
 FROM w WHERE h >= 7 AND trailing_std > 0 AND abs((CAST(gross_revenue AS DOUBLE) - trailing_mean) / trailing_std) > 3
 """
+
+CURRENCY_NORMALISED_REVENUE_SQL = f"""
+WITH rates AS (
+    SELECT date, upper(currency) AS currency, CAST(CAST(arg_max(rate_to_usd, (_ingested_at, rate_to_usd)) AS DECIMAL(38, 8)) * 100000000 AS HUGEINT) AS rate
+    FROM exchange_rates WHERE rate_to_usd > 0 GROUP BY 1, 2
+), sales AS (
+    SELECT txn_date, currency, count(*) AS n, sum(CAST(CAST(amount AS DECIMAL(38, 4)) * 10000 AS HUGEINT)) AS amount
+    FROM ({STG_TRANSACTIONS_SQL}) WHERE is_completed GROUP BY 1, 2
+), rated AS (
+    SELECT s.*, CASE WHEN s.currency = 'USD' THEN 100000000 ELSE r.rate END AS rate
+    FROM sales s ASOF LEFT JOIN rates r ON s.currency = r.currency AND s.txn_date >= r.date
+)
+SELECT txn_date, CAST(sum(n) AS BIGINT) AS txn_count,
+       CAST(coalesce((sum(amount * rate) + 50000000) // 100000000, 0) AS DECIMAL(38, 0)) * CAST(0.0001 AS DECIMAL(4, 4)) AS revenue_usd,
+       CAST(coalesce(sum(n) FILTER (rate IS NULL), 0) AS BIGINT) AS unconverted_txns
+FROM rated GROUP BY 1
+"""

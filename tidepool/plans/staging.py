@@ -108,14 +108,18 @@ def clean_transactions(rows: DataFrame) -> DataFrame:
     )
 
 
-def stage_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Validate, keep the latest version of each transaction, then clean it."""
+def latest_transactions(raw_transactions: DataFrame, *more: str) -> DataFrame:
+    """The valid version of each transaction that counts, uncleaned, with ``more`` of its columns."""
     kept = valid_transactions(raw_transactions).select(
         "txn_id", "user_id", "amount", "currency", "status", "type",
-        "created_at", "updated_at", "_ingested_at",
+        "created_at", "updated_at", "_ingested_at", *more,
     )
-    latest = latest_per_key(kept, "txn_id", ["_ingested_at", "updated_at"])
-    return clean_transactions(latest)
+    return latest_per_key(kept, "txn_id", ["_ingested_at", "updated_at"])
+
+
+def stage_transactions(raw_transactions: DataFrame) -> DataFrame:
+    """Validate, keep the latest version of each transaction, then clean it."""
+    return clean_transactions(latest_transactions(raw_transactions))
 
 
 # Reference SQL (DuckDB dialect, raw tables registered as views) stating what
