@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.text import columns_of, combine
+from tidepool.llm.text import columns_of, combine, slices
 
 MAX_TRAINING_DOCS = 1000
 MIN_SHARE = 0.04
@@ -146,7 +146,7 @@ def in_known_language(docs: DataFrame, languages: LanguageFilter, least_score: f
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             scores = [shared.value.judge(text)[1] for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array([score >= least_score for score in scores], pa.bool_()))
 

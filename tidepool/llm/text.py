@@ -11,6 +11,7 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 MOST_BROADCAST_IDS = 1_000_000
+ROWS_AT_ONCE = 2500
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
@@ -72,7 +74,16 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def columns_of(batches: Iterator, *names: str) -> Iterator[tuple]:
-    """The named columns of each Arrow batch as Python lists."""
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, few at a time, since long texts take several times their size as Python objects."""
     for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+    # Workers stay for later tasks and would keep what they no longer use.
+    pa.default_memory_pool().release_unused()
+
+
+def columns_of(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """The named columns of Arrow batches as Python lists, some rows at a time."""
+    for batch in slices(batches):
         yield tuple(batch.column(name).to_pylist() for name in names)
