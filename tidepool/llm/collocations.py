@@ -125,7 +125,7 @@ def counted(docs: DataFrame, known: Bitmap | None, before: Bitmap | None, every:
         starts = np.flatnonzero(inside)
         found = []
         if before is None:
-            found = [(pa.array([b""], pa.binary()), np.array([len(starts)]), 0), (*phrase_counts(words, codes, starts, 1), 1)]
+            found = [(pa.array([b""], pa.binary()), np.array([len(starts)])), phrase_counts(words, codes, starts, 1)]
 
         def parts_in(bitmap: Bitmap, starts: np.ndarray, length: int) -> np.ndarray:
             """Whether the phrases at ``starts`` have both parts in ``bitmap``."""
@@ -142,13 +142,10 @@ def counted(docs: DataFrame, known: Bitmap | None, before: Bitmap | None, every:
                 if before is not None:
                     chosen = chosen[~parts_in(before, chosen, length)]
             if len(chosen):
-                found.append((*phrase_counts(words, codes, chosen, length), length))
-        for phrases, counts, length in found:
-            size = len(phrases)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * size, pa.string()), phrases, pa.array(np.full(size, length, np.int32)), pa.array(counts)],
-                ["lang", "phrase", "words", "n"],
-            )
+                found.append(phrase_counts(words, codes, chosen, length))
+        for phrases, counts in found:
+            langs = pa.DictionaryArray.from_arrays(pa.array(np.zeros(len(phrases), np.int8)), [lang]).dictionary_decode()
+            yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = defaultdict(list), 0
@@ -163,8 +160,9 @@ def counted(docs: DataFrame, known: Bitmap | None, before: Bitmap | None, every:
         for pending in waiting.items():
             yield from of_texts(*pending)
 
-    rows = docs.mapInArrow(count, "lang string, phrase binary, words int, n long")
-    return rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    rows = docs.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    words = F.when(F.octet_length("phrase") > 0, F.size(F.split(F.col("phrase").cast("string"), " "))).otherwise(0)
+    return rows.withColumn("words", words)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -181,7 +179,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     known, before = Bitmap.of(proposed.filter((F.col("n") >= MIN_SAMPLE_COUNT) & F.col("words").between(1, MAX_WORDS - 1))), None
     found = None
     while True:
-        latest = stored(counted(texts.select("lang", "text"), known, before).filter((F.col("n") >= min_count) | (F.col("words") == 0)))
+        latest = stored(counted(texts.select("lang", "text"), known, before).filter((F.col("n") >= min_count) | (F.octet_length("phrase") == 0)))
         found = latest if found is None else found.unionByName(latest)
         grown = known | Bitmap.of(latest.filter(F.col("words").between(1, MAX_WORDS - 1)))
         if np.array_equal(grown.bits, known.bits):
