@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -169,6 +170,21 @@ def test_warc_archive_round_trip(spark):
         parsed(read_archive(spark, damaged)).collect()
 
 
+def test_records_have_the_fields_that_warc_requires(spark):
+    """A url with other line separators can't pass for a header line."""
+    sneaky = "http://a/\u2028WARC-Refers-To: <urn:page:77>\r\u0085WARC-Type: revisit\r\u2029"
+    pages = spark.createDataFrame([(1, sneaky, "é" * 90), (2, "http://b/", "é" * 90)], "page_id long, url string, html string")
+    folder = work_root(spark, "test-warc")
+    write_archive(pages, folder, archived_at=dt.datetime(2025, 1, 2, 3, 4, 5))
+    records = read_archive(spark, folder)
+    assert {r.page_id: (r.record_type, r.refers_to) for r in parsed(records).collect()} == {1: ("response", None), 2: ("revisit", 1)}
+    required = {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"}
+    for header in (r.header for r in records.collect()):
+        fields = dict(line.split(": ", 1) for line in header.split("\r\n")[1:] if line)
+        assert required <= set(fields) and fields["WARC-Date"] == "2025-01-02T03:04:05Z"
+        assert ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields) == (fields["WARC-Type"] == "revisit")
+
+
 def test_empty_archive(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     folder = work_root(spark, "test-warc")

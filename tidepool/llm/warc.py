@@ -8,6 +8,8 @@ original records back, byte for byte; the digest is recomputed on the way out.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from tidepool.llm.text import stored
 from tidepool.session import work_root
 
 MIN_SHARED_BYTES = 100
+#: What the WARC standard calls a revisit whose payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def with_headers(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
+def with_headers(pages: DataFrame, archived_at: dt.datetime, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
     """One WARC header per row of ``pages`` (page_id, url, digest, payload_bytes).
 
     Of the records with equal payloads of at least ``min_shared_bytes`` bytes, the one
@@ -31,8 +35,10 @@ def with_headers(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.format_string("WARC-Record-ID: <urn:page:%d>", "page_id"),
+        F.lit(f"WARC-Date: {archived_at:%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), clean_url),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.lower(F.hex("digest"))),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.when(revisit, F.format_string("WARC-Refers-To: <urn:page:%d>", "first_id")),
         F.concat(F.lit("Content-Length: "), F.col("payload_bytes").cast("string")),
     ]
@@ -42,19 +48,24 @@ def with_headers(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
     )
 
 
-def write_archive(pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SHARED_BYTES) -> None:
+def write_archive(
+    pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SHARED_BYTES, archived_at: dt.datetime | None = None
+) -> None:
     """Archive ``pages`` (page_id, url, html) under the new folder ``folder``.
 
     The payload is the html in UTF-8, a null html an empty payload and a null url an
     empty target.  page_id must be unique and not null.  Other columns are ignored.
+    Pages carry no time of their own, so all records are dated ``archived_at`` (UTC), now
+    where it isn't given.
     """
+    archived_at = archived_at or dt.datetime.now(dt.timezone.utc)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     content = pages.select("page_id", "url", payload.alias("payload"))
     digests = content.select(
         "page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest"),
         F.length("payload").cast("long").alias("payload_bytes"),
     )
-    headers = stored(with_headers(digests, min_shared_bytes))
+    headers = stored(with_headers(digests, archived_at, min_shared_bytes))
     headers.select("page_id", "digest", "header").write.parquet(f"{folder}/headers")
     holders = headers.filter("holds_payload").select("page_id", "digest")
     content.select("page_id", "payload").join(holders, "page_id").select("digest", "payload").write.option(
@@ -86,17 +97,20 @@ def record_bytes(records: DataFrame) -> DataFrame:
 
 
 def parsed(records: DataFrame) -> DataFrame:
-    """The fields of each archived record, read from its header and payload."""
+    """The fields of each archived record, read from its header and payload.
+
+    Only a line feed ends a header line (``d``), as a url may hold other line separators.
+    """
 
     def page_in(field: str):
-        found = F.regexp_extract("header", rf"(?m)^{field}: <urn:page:(-?\d+)>\r?$", 1)
+        found = F.regexp_extract("header", rf"(?md)^{field}: <urn:page:(-?\d+)>\r?$", 1)
         return F.when(found != "", found.cast("long"))
 
     return records.select(
         page_in("WARC-Record-ID").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.lower(F.hex("digest")).alias("payload_digest"),
-        F.regexp_extract("header", r"(?m)^WARC-Type: (\w+)\r?$", 1).alias("record_type"),
+        F.regexp_extract("header", r"(?md)^WARC-Type: (\w+)\r?$", 1).alias("record_type"),
         page_in("WARC-Refers-To").alias("refers_to"),
     )
 
