@@ -178,3 +178,15 @@ def test_revenue_forecast_uses_days_older_than_a_quarter(spark):
     steady, fallen = forecast(100.0), forecast(5000.0)
     assert len(steady) == 28 and all(abs(v - 100) < 1e-6 for v in steady)
     assert abs(fallen[0] - steady[0]) > 1
+
+
+def test_average_order_value_is_rounded_once(spark):
+    """149.9999 over 30000 sales is 0.00499..., which rounding in two steps would turn into 0.01."""
+    from decimal import Decimal
+
+    from tidepool.plans.marts import mean_cents
+
+    rows = [("149.9999", 30000), ("150.0000", 30000), ("10.0000", 3), ("99999999999999.9999", 1), (None, None)]
+    sums = spark.createDataFrame([(t and Decimal(t), n) for t, n in rows], "total decimal(28,4), n bigint")
+    got = [r[0] for r in sums.select(mean_cents("total", "n")).collect()]
+    assert got == [Decimal("0.00"), Decimal("0.01"), Decimal("3.33"), Decimal("100000000000000.00"), None]

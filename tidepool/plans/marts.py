@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,10 +81,17 @@ def user_purchase_stats(stg_transactions: DataFrame) -> DataFrame:
         F.sum("amount").alias("lifetime_value"),
         F.min("created_at").alias("first_transaction_at"),
         F.max("created_at").alias("last_transaction_at"),
-        F.avg("amount").alias("avg_order_value"),
     )
 
 
+def mean_cents(total: str, count: str) -> Column:
+    """``total`` (4 decimal places, positive) over ``count``, rounded half up to cents once and exactly."""
+    cents = F.expr(
+        f"(CAST({total} * 10000 AS DECIMAL(34)) * 2 + CAST({count} AS DECIMAL(20)) * 100) DIV (CAST({count} AS DECIMAL(20)) * 200)"
+    )
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
+
+
 def dim_users(raw_users: DataFrame, stg_transactions: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every raw user row with lifetime value, tenure, tier and recency.
 
@@ -102,7 +110,7 @@ def dim_users(raw_users: DataFrame, stg_transactions: DataFrame, as_of: dt.datet
         "first_transaction_at",
         "last_transaction_at",
         calendar_days("first_transaction_at", "last_transaction_at").alias("tenure_days"),
-        F.round("avg_order_value", 2).cast("decimal(22,2)").alias("avg_order_value"),
+        mean_cents("lifetime_value", "total_transactions").alias("avg_order_value"),
         user_tier("lifetime_value").alias("user_tier"),
         calendar_days("last_transaction_at", F.lit(as_of)).alias("days_since_last_txn"),
         F.lit(as_of).cast("timestamp_ntz").alias("_updated_at"),
