@@ -6,10 +6,10 @@ that are alike share an n-gram among their first few, their prefixes.
 * A rare n-gram is indexed alone.  Pairs that meet in the index are counted, and pairs
   that share too few n-grams of their prefixes to be alike are dropped.
 * A document with too few rare n-grams for a full prefix has its prefix extended by
-  frequent ones.  Such documents come from large groups of near copies.  They are indexed
-  by the combination of frequent n-grams that ties their group together, and each group is
-  compared in blocks of bounded size, each of which reports only the links it needs to
-  connect its documents.
+  frequent ones.  Such documents come from large groups of near copies.  Those that share
+  a frequent n-gram of their prefixes, directly or through others, form a group.  Each two
+  blocks of a group are compared, which grows with the square of the group's size, and
+  report only the links that connect their documents.
 
 Remaining pairs are verified on the whole sets.  Documents with equal sets are compared
 once, by the smallest id among them.
