@@ -89,3 +89,31 @@ def test_two_open_stores_keep_each_others_appends(spark, tmp_path):
     one.append("s", "t", spark.createDataFrame([("b", day, 2)], SCHEMA))
     other.append("s", "t", spark.createDataFrame([("c", day, 3)], SCHEMA))
     assert _rows(TableStore(spark, str(tmp_path)).read("s", "t")) == [("a", day, 1), ("b", day, 2), ("c", day, 3)]
+
+
+def test_small_merges_do_not_rewrite_the_table(spark, tmp_path):
+    from tidepool.operators.merge import upsert_small
+
+    store = TableStore(spark, str(tmp_path), new=True)
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    stored = store.overwrite("s", "t", spark.createDataFrame([("a", d1, 1), ("b", d1, 2), ("c", d2, 3)], SCHEMA), "d")
+
+    def merge(rows, batch):
+        return upsert_small(store, "s", "t", spark.createDataFrame(rows, SCHEMA), "k", "d", batch)
+
+    merge([("a", d2, 10), ("e", None, 5)], "batch-1")
+    second = merge([("a", d2, 11), ("d", d1, 4)], "batch-2")
+    want = [("a", d2, 11), ("b", d1, 2), ("c", d2, 3), ("d", d1, 4), ("e", None, 5)]
+    assert store.current("s", "t").folders == stored.folders and _rows(store.read("s", "t")) == want
+    assert _rows(second.replaced) == [("a", d2, 10)]
+    assert _rows(store.read_partitions("s", "t", ["2024-01-01"])) == [("b", d1, 2), ("d", d1, 4)]
+    assert store.read_partitions("s", "t", [None]).first().k == "e"
+
+    again = merge([("a", d2, 11), ("d", d1, 4)], "batch-2")  # repeated after a failure
+    assert _rows(again.replaced) == [("a", d2, 10)] and len(store.current("s", "t").changes) == 2
+    assert _rows(TableStore(spark, str(tmp_path)).read("s", "t")) == want
+    for n in range(3, 13):
+        merge([("a", d1, n)], f"batch-{n}")
+    assert len(store.current("s", "t").changes) < 8 and ("a", d1, 12) in _rows(store.read("s", "t"))
+    store.replace_partitions("s", "t", spark.createDataFrame([("z", d2, 0)], SCHEMA), "d", ["2024-01-02"])
+    assert [r[0] for r in _rows(store.read("s", "t"))] == ["a", "b", "d", "e", "z"]
