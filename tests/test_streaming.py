@@ -40,3 +40,28 @@ def test_folding_deltas_keeps_the_counts(spark, tmp_path):
     assert len(store.current(STATE, DELTAS).folders) == 2
     store.append(STATE, DELTAS, spark.createDataFrame([(day, 2, None, 1)], schema), segment="batch-000000002")
     assert sorted(tuple(r) for r in hourly_event_counts(store).collect()) == before
+
+
+def test_daily_sales_follow_refunds_and_repeated_batches(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tidepool.operators.merge import upsert_small
+    from tidepool.plans.incremental import read_daily_sales, refresh_daily_sales
+    from tidepool.plans.models import STAGING, TXN_MONTH, with_txn_month
+
+    store = TableStore(spark, str(tmp_path), new=True)
+    schema = "txn_id string, user_id string, amount decimal(18,4), currency string, txn_date date, is_completed boolean, amount_tier string"
+    d1, d2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def merge(batch, *rows):
+        frame = with_txn_month(spark.createDataFrame(rows, schema))
+        refresh_daily_sales(store, upsert_small(store, STAGING, "stg_transactions", frame, "txn_id", TXN_MONTH, batch), batch)
+        return {(r.txn_date, r.txn_count, r.unique_customers, int(r.gross_revenue), r.high_value_count) for r in read_daily_sales(store).collect()}
+
+    sale = lambda key, user, amount, day, done=True: (key, user, Decimal(amount), "USD", day, done, "high" if amount > 1000 else "low")
+    first = [sale("a", "u1", 5, d1), sale("b", "u1", 2000, d1), sale("c", None, 7, d2)]
+    assert merge("b1", *first) == {(d1, 2, 1, 2005, 1), (d2, 1, 0, 7, 0)}
+    assert merge("b1", *first) == {(d1, 2, 1, 2005, 1), (d2, 1, 0, 7, 0)}
+    refund = [sale("c", None, 7, d2, False), sale("a", "u2", 6, d1)]
+    assert merge("b2", *refund) == merge("b2", *refund) == {(d1, 2, 2, 2006, 1)}
