@@ -104,3 +104,13 @@ def test_daily_run_repeats_and_fails_on_a_failed_test(spark, tmp_path):
     broken.overwrite("staging", "stg_transactions", twice.unionByName(twice), "txn_month")
     with pytest.raises(DataTestFailure):
         jobs.daily_run(spark, broken, str(landing), AS_OF)
+
+
+def test_rows_of_users_are_found_without_a_shuffle(spark):
+    from tidepool.plans.erasure import rows_of
+
+    rows = spark.createDataFrame([("u1", 1), (None, 2), ("u2", 3)], "user_id string, v int")
+    users = spark.createDataFrame([("u1",)], "user_id string")
+    left = rows_of(rows, users, "left_anti")
+    assert sorted(r.v for r in left.collect()) == [2, 3] and [r.v for r in rows_of(rows, users).collect()] == [1]
+    assert "SortMergeJoin" not in left._jdf.queryExecution().toString()

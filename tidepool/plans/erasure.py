@@ -47,6 +47,11 @@ def restage(
         store.replace_partitions(STAGING, table, content, partition_by, affected, sort_by, ("_ingested_at",))
 
 
+def rows_of(rows: DataFrame, users: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the listed users, or all others (``left_anti``).  The list is sent to every task, so no row is shuffled."""
+    return rows.join(F.broadcast(users), "user_id", how).select(*rows.columns)
+
+
 def erase_users(spark: SparkSession, store: TableStore, user_ids: Iterable[str], as_of: dt.datetime) -> None:
     """Erase ``user_ids`` (matched exactly) from the store's raw, staging and mart tables.
 
@@ -54,13 +59,14 @@ def erase_users(spark: SparkSession, store: TableStore, user_ids: Iterable[str],
     without a user stay.  Nothing is written if no raw row belongs to a listed user.  Files
     of earlier table versions keep the erased rows until the storage expires them.
     """
-    users = spark.createDataFrame([(user,) for user in user_ids], "user_id string").distinct().checkpoint()
+    users = spark.createDataFrame([(user,) for user in user_ids], "user_id string").distinct()
     erased, left = {}, {}
     for table, key in RAW_KEYS.items():
         rows = store.read(RAW, table)
-        erased[table] = rows.join(users, "user_id", "left_semi").select(key).distinct().checkpoint()
-        left[table] = rows.join(users, "user_id", "left_anti").select(*rows.columns)
-    found = {table for table, ids in erased.items() if not ids.isEmpty()}
+        erased[table] = rows_of(rows, users).select(key).distinct().persist()
+        left[table] = rows_of(rows, users, "left_anti")
+    # Counting fills the cache, so that later joins know how few the ids are.
+    found = {table for table, ids in erased.items() if ids.count()}
     if not found:
         return
     for table in found:
