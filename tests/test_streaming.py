@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from tidepool.sources.store import TableStore
+from tidepool.streaming.events import hourly_event_counts, start_hourly_event_counts
 
 
 def test_event_staging_stream_equals_batch(spark, data_root, tmp_path):
@@ -65,3 +72,24 @@ def test_daily_sales_follow_refunds_and_repeated_batches(spark, tmp_path):
     assert merge("b1", *first) == {(d1, 2, 1, 2005, 1), (d2, 1, 0, 7, 0)}
     refund = [sale("c", None, 7, d2, False), sale("a", "u2", 6, d1)]
     assert merge("b2", *refund) == merge("b2", *refund) == {(d1, 2, 2, 2006, 1)}
+
+
+@pytest.fixture(scope="module")
+def many_small_files(tmp_path_factory):
+    """Landing files of one made-up event each."""
+    root = tmp_path_factory.mktemp("many-small-files")
+    at = pa.array([dt.datetime(2025, 1, 1, 10)], pa.timestamp("us"))
+    for i in range(1001):
+        pq.write_table(pa.table({"event_id": [f"e{i}"], "user_id": ["u"], "event_type": ["view"], "received_at": at}), root / f"{i:04d}.parquet")
+    return str(root)
+
+
+def _batches(query) -> int:
+    query.awaitTermination()
+    return len({p.batchId for p in query.recentProgress if p.numInputRows})
+
+
+def test_hourly_counts_take_many_small_files_in_one_batch(spark, tmp_path, many_small_files):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert _batches(start_hourly_event_counts(spark, store, many_small_files, str(tmp_path / "checkpoint"))) == 1
+    assert [r.events for r in hourly_event_counts(store).collect()] == [1001]

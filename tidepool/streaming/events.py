@@ -7,7 +7,9 @@ micro-batch.  In update mode a batch emits every event id it touched; an id
 is new exactly when its first arrival is in this batch (first == latest
 arrival), and only new ids add to the counts.  There is no watermark: late
 events always count, so the state grows with the number of distinct ids
-(use the RocksDB state store provider at scale).
+(use the RocksDB state store provider at scale).  Every batch opens and
+commits all partitions of that state, however few ids it brings, so batches
+are bounded by bytes and not by a number of files.
 
 Per-batch count deltas are written under the batch id, so a replayed batch
 replaces its own delta; the counts are the sum of all deltas.  Every
@@ -81,7 +83,7 @@ def fold_hourly_deltas(store: TableStore, through_batch: int) -> None:
 
 def start_hourly_event_counts(
     spark: SparkSession, store: TableStore, landing_root: str, checkpoint: str, prefix: str = "",
-    max_files_per_trigger: int = 1000, available_now: bool = True, fold_every: int = 20,
+    max_bytes_per_trigger: int = 1 << 30, available_now: bool = True, fold_every: int = 20,
 ) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("first.at") == F.col("latest"))
@@ -90,7 +92,7 @@ def start_hourly_event_counts(
         if fold_every and batch_id and batch_id % fold_every == 0:
             fold_hourly_deltas(store, batch_id - 1)  # every earlier batch is committed
 
-    stream = first_arrivals(landing_stream(spark, "events", landing_root, prefix, max_files_per_trigger))
+    stream = first_arrivals(landing_stream(spark, "events", landing_root, prefix, max_bytes_per_trigger))
     writer = stream.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
