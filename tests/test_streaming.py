@@ -10,6 +10,7 @@ import pytest
 
 from tidepool.sources.store import TableStore
 from tidepool.streaming.events import hourly_event_counts, start_hourly_event_counts
+from tidepool.streaming.ingest import start_auto_ingest
 
 
 def test_event_staging_stream_equals_batch(spark, data_root, tmp_path):
@@ -93,3 +94,9 @@ def test_hourly_counts_take_many_small_files_in_one_batch(spark, tmp_path, many_
     store = TableStore(spark, str(tmp_path / "store"))
     assert _batches(start_hourly_event_counts(spark, store, many_small_files, str(tmp_path / "checkpoint"))) == 1
     assert [r.events for r in hourly_event_counts(store).collect()] == [1001]
+
+
+def test_ingest_stream_takes_as_many_files_at_once_as_a_batch_load(spark, tmp_path, many_small_files):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert _batches(start_auto_ingest(spark, store, "events", many_small_files, str(tmp_path / "checkpoint"))) == 1
+    assert store.read("raw", "events").select("event_id").distinct().count() == 1001
