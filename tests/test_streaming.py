@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tidepool.sources.landing import load_folder
 from tidepool.sources.store import TableStore
 from tidepool.streaming.events import hourly_event_counts, start_hourly_event_counts
 from tidepool.streaming.ingest import start_auto_ingest
@@ -100,3 +101,17 @@ def test_ingest_stream_takes_as_many_files_at_once_as_a_batch_load(spark, tmp_pa
     store = TableStore(spark, str(tmp_path / "store"))
     assert _batches(start_auto_ingest(spark, store, "events", many_small_files, str(tmp_path / "checkpoint"))) == 1
     assert store.read("raw", "events").select("event_id").distinct().count() == 1001
+
+
+def test_tasks_of_a_load_read_many_small_files(spark, tmp_path, many_small_files):
+    store, context = TableStore(spark, str(tmp_path / "store")), spark.sparkContext
+    context.setJobGroup("small files", "load of many small files")
+    try:
+        load_folder(spark, store, "events", many_small_files, "")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("small files") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert tasks and max(tasks) <= 2 * context.defaultParallelism
+    assert store.read("raw", "events").select("event_id").distinct().count() == 1001
